@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,8 +60,32 @@ def output_dir(spark: SparkSession, source_dir: str, job: str, *parts: str) -> s
     return os.path.join(work_root(spark), "statlane", dataset_tag(source_dir), job, *parts)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers, once per session.
+
+    Python UDFs and grouped-map functions are pickled by reference to their
+    module, so workers must be able to import it.  When the package is not
+    installed on the workers, a zip of it is added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_statlane_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="statlane-pkg-")
+    archive = os.path.join(archive_dir, "statlane.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._statlane_shipped = True
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<source_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
