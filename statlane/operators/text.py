@@ -123,3 +123,13 @@ def sparse_vectors(counts: DataFrame) -> DataFrame:
     return counts.groupBy("review_id").agg(
         F.array_sort(F.collect_list(F.struct("term_id", "tf"))).alias("_e")
     ).select("review_id", F.col("_e.term_id").alias("terms"), F.col("_e.tf").alias("tfs"))
+
+
+def stem_lists(reviews: DataFrame, stemmed: DataFrame) -> DataFrame:
+    """(review_id, stems): each review's stems in order; an empty array for reviews without any."""
+    lists = stemmed.groupBy("review_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "stem"))), lambda s: s["stem"]).alias("stems")
+    )
+    return reviews.select("review_id").join(lists, "review_id", "left").select(
+        "review_id", F.coalesce(F.col("stems"), F.array().cast("array<string>")).alias("stems")
+    )

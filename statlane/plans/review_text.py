@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,14 @@ class ReviewFeatures:
     stemmed: DataFrame
     vocabulary: DataFrame
     counts: DataFrame
+    stems: DataFrame | None = None
 
 
 def build_features(spark: SparkSession, source_dir: str, store: bool = True) -> ReviewFeatures:
     """Distinct reviews, their stems, the vocabulary (fitted on all reviews) and term counts.
 
-    With ``store`` the vocabulary and counts are written to shared storage
-    and read back, so the many model fits that follow start from stored
+    With ``store`` the vocabulary and counts are written to a fresh folder
+    in shared storage and read back, so the many model fits that follow start from stored
     tables instead of re-running the text pipeline.
     """
     reviews = distinct_reviews(spark, source_dir)
@@ -36,12 +38,14 @@ def build_features(spark: SparkSession, source_dir: str, store: bool = True) ->
     stemmed = text.stemmed_positions(positions, text.stem_table(positions))
     vocabulary = text.fit_vocabulary(stemmed, VOCABULARY_SIZE)
     counts = text.term_counts(stemmed, vocabulary)
+    stems = None
     if store:
-        base = output_dir(spark, source_dir, "review_features")
+        base = output_dir(spark, source_dir, "review_features", uuid.uuid4().hex)
         vocabulary = write_table(vocabulary, f"{base}/vocabulary")
         counts = write_table(text.term_counts(stemmed, vocabulary), f"{base}/term_counts")
         reviews = write_table(reviews.select("review_id", "liked"), f"{base}/labels")
-    return ReviewFeatures(reviews, stemmed, vocabulary, counts)
+        stems = write_table(text.stem_lists(reviews, stemmed), f"{base}/stems")
+    return ReviewFeatures(reviews, stemmed, vocabulary, counts, stems)
 
 
 def _stop_words(spark, source_dir):
