@@ -7,6 +7,7 @@ and writes its fitted state next to them.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -139,6 +140,7 @@ def _forest(trees: int, seed: int) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol="liked", numTrees=trees, impurity="entropy",
         featureSubsetStrategy="sqrt", maxDepth=30, minInstancesPerNode=1, bootstrap=True, seed=seed,
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
     )
 
 
@@ -171,3 +173,102 @@ def ridge_reviews(spark: SparkSession, source_dir: str, alpha: float = 1.0) -> D
     weights = write_table(linear.weights_table(spark, model.coefficients.toArray(), model.intercept), f"{base}/weights")
     dec = linear.decision(f.reviews, f.counts, weights)
     return dec.select("review_id", "decision", (F.col("decision") > 0).cast("int").alias("predicted"))
+
+
+def _projected(f: ReviewFeatures, dims: int, seed: int) -> DataFrame:
+    """(review_id, terms=0..dims-1, tfs=projection): counts times a seeded Gaussian matrix."""
+    rng = np.random.default_rng(seed)
+    width = _width(f)
+    matrix = rng.standard_normal((width, dims)) / np.sqrt(dims)
+    rows = [(int(j), [float(v) for v in matrix[j]]) for j in range(width)]
+    # One row per vocabulary term.
+    proj = f.reviews.sparkSession.createDataFrame(rows, "term_id int, r array<double>")
+    sums = f.counts.join(F.broadcast(proj), "term_id").groupBy("review_id").agg(
+        *[F.sum(F.col("tf") * F.col("r")[i]).alias(f"p{i}") for i in range(dims)]
+    )
+    return f.reviews.select("review_id").join(sums, "review_id", "left").select(
+        "review_id",
+        F.sequence(F.lit(0), F.lit(dims - 1)).alias("terms"),
+        F.array(*[F.coalesce(F.col(f"p{i}"), F.lit(0.0)) for i in range(dims)]).alias("tfs"),
+    )
+
+
+def _sparse_sq_distance(qt, qv, tt, tv):
+    """Squared Euclidean distance of two sparse count vectors given as (terms, counts) arrays."""
+    qmap = F.map_from_arrays(qt, qv)
+    dot = F.aggregate(
+        F.arrays_zip(tt.alias("t"), tv.alias("v")), F.lit(0.0),
+        lambda acc, e: acc + e["v"] * F.coalesce(F.element_at(qmap, e["t"]), F.lit(0)),
+    )
+    def squares(v):
+        return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x)
+
+    return squares(qv) + squares(tv) - 2 * dot
+
+
+def approximate_neighbours(
+    f: ReviewFeatures, queries: DataFrame, lab: DataFrame, dims: int, candidates: int, short_rows: int, seed: int,
+) -> DataFrame:
+    """(query_id, neighbours): the best four candidates by exact distance, as in :func:`knn_reviews_approx`."""
+    unl = queries
+    # The sketch is built once per side so the two sides stay distinct plans.
+    q = unl.join(_projected(f, dims, seed), "review_id").select(F.col("review_id").alias("query_id"), "terms", "tfs")
+    sq = _vectors(f).select(
+        "review_id", F.aggregate("tfs", F.lit(0.0), lambda a, x: a + x * x).alias("sq")
+    )
+    t = lab.join(_projected(f, dims, seed), "review_id").join(sq, "review_id", "left").select(
+        F.col("review_id").alias("train_id"), F.col("liked").cast("int").alias("liked"), "terms", "tfs",
+        F.coalesce("sq", F.lit(0.0)).alias("sq"),
+    )
+    found = neighbours.nearest(q, t, dims, candidates, known_norms=True).select(
+        "query_id", F.explode("neighbours").alias("n")
+    ).select("query_id", F.col("n.train_id").alias("train_id"), F.col("n.liked").alias("liked"))
+    norms = lab.join(_vectors(f), "review_id", "left").select(
+        F.col("review_id").alias("train_id"), F.col("liked").cast("int").alias("liked"),
+        F.aggregate(F.coalesce("tfs", F.array().cast("array<int>")), F.lit(0), lambda a, x: a + x * x).alias("_sq"),
+    )
+    shortest = norms.orderBy("_sq", "train_id").limit(short_rows).select("train_id", "liked")
+    # ``shortest`` holds ``short_rows`` rows.
+    extra = q.select("query_id").join(F.broadcast(shortest), how="inner")
+    found = found.unionByName(extra).dropDuplicates(["query_id", "train_id"])
+    empty = F.array().cast("array<int>")
+    qv = _vectors(f).select(F.col("review_id").alias("query_id"), F.col("terms").alias("qt"), F.col("tfs").alias("qv"))
+    tv = _vectors(f).select(F.col("review_id").alias("train_id"), F.col("terms").alias("tt"), F.col("tfs").alias("tv"))
+    pairs = found.join(qv, "query_id", "left").join(tv, "train_id", "left")
+    dist = _sparse_sq_distance(
+        F.coalesce("qt", empty), F.coalesce("qv", empty), F.coalesce("tt", empty), F.coalesce("tv", empty)
+    )
+    exact = pairs.select("query_id", F.struct(dist.alias("dist"), "train_id", "liked").alias("c")).groupBy(
+        "query_id"
+    ).agg(F.slice(F.array_sort(F.collect_list("c")), 1, K_NEIGHBOURS).alias("neighbours"))
+    return exact
+
+
+def knn_reviews_approx(
+    spark: SparkSession, source_dir: str, dims: int = 256, candidates: int = 64, short_rows: int = 64, seed: int = 5,
+) -> DataFrame:
+    """Approximate neighbour vote: candidates from a random-projection sketch, re-ranked exactly.
+
+    Counts are projected to ``dims`` dimensions with a seeded Gaussian
+    matrix (Johnson-Lindenstrauss); each query takes the ``candidates``
+    training rows with the smallest ``|t|^2 - 2 q.t``, using the exact
+    training norm and the sketched inner product (the blocked search over
+    ``dims`` instead of vocabulary-many columns).  Every query also considers the
+    ``short_rows`` training rows of smallest norm: for a query sharing no
+    term with a training row their distance is the sum of squared norms,
+    which the sketch resolves poorly.  The exact count distance then
+    re-ranks all candidates and the best four vote.  A query left without candidates
+    gets the majority training label.
+    """
+    f = _features(spark, source_dir)
+    lab = _labelled(f)
+    unl = f.reviews.where(F.col("liked").isNull()).select("review_id")
+    exact = approximate_neighbours(f, unl, lab, dims, candidates, short_rows, seed)
+    votes = neighbours.majority(neighbours.vote(exact))
+    majority = lab.agg((F.sum("liked") * 2 > F.count(F.lit(1))).cast("int").alias("_maj"))
+    # ``majority`` is a single row.
+    return (
+        unl.join(votes.withColumnRenamed("query_id", "review_id"), "review_id", "left")
+        .join(F.broadcast(majority), how="inner")
+        .select("review_id", F.coalesce("predicted", "_maj").cast("int").alias("predicted"))
+    )
