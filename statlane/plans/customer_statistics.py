@@ -150,3 +150,43 @@ def sample_histograms(spark: SparkSession, source_dir: str, seed: int = 0) -> Da
     for h in out[1:]:
         result = result.unionByName(h)
     return result
+
+
+def customer_statistics_run(spark: SparkSession, source_dir: str, seed: int = 1) -> DataFrame:
+    """The statistics job end to end, each step's table written to shared storage.
+
+    Profiles the customer table, tests the age/credit and salary/age
+    correlations, checks tenure against credit score, bins age, credit score
+    and salary, estimates the age density, draws and bins the reference
+    samples, and regresses salary on age in sample and on a holdout.  Returns
+    one row per step: its name, where its table was written and its row count.
+    """
+    base = output_dir(spark, source_dir, "customer_statistics_run", f"seed{seed}")
+    from statlane.plans import customer_profile
+
+    steps = [
+        ("profile", customer_profile.customer_profile_report),
+        ("describe", customer_profile.customer_describe),
+        ("table_info", customer_profile.table_info),
+        ("quality_check", customer_profile.customer_quality_check),
+        ("pearson_age_credit", pearson_age_credit),
+        ("pearson_salary_age", pearson_salary_age),
+        ("spearman_age_credit", spearman_age_credit),
+        ("chisquare_tenure_credit", chisquare_tenure_credit),
+        ("age_histogram", age_histogram),
+        ("credit_score_histogram", credit_score_histogram),
+        ("salary_histogram_auto", salary_histogram_auto),
+        ("age_cumulative_frequency", age_cumulative_frequency),
+        ("age_kde", age_kde),
+        ("sample_histograms", sample_histograms),
+        ("ols_salary_on_age", ols_salary_on_age),
+        ("salary_age_r2", salary_age_r2),
+        ("salary_age_holdout_regression", lambda s, d: salary_age_holdout_regression(s, d, seed)),
+    ]
+    manifest = []
+    for name, job in steps:
+        path = f"{base}/{name}"
+        stored = write_table(job(spark, source_dir), path)
+        manifest.append((name, path, stored.count()))
+    # One row per step of the fixed list above.
+    return spark.createDataFrame(manifest, "step string, path string, rows bigint")
