@@ -23,9 +23,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from statlane.functions.hashing import hash_bits
+from statlane.models.pooling import SHARD_RESULT, pooled
 from statlane.session import checkpointed
 from statlane.sources.versioned import list_names, read_text, write_text
 
@@ -102,14 +102,6 @@ def local_epoch(vec, m, v, t, layers, x, y, batch, seed):
     return flat, m, v, t
 
 
-_SHARD_OUT = StructType([
-    StructField("shard", LongType()),
-    StructField("rows", LongType()),
-    StructField("params", ArrayType(DoubleType())),
-    StructField("m", ArrayType(DoubleType())),
-    StructField("v", ArrayType(DoubleType())),
-    StructField("steps", LongType()),
-])
 
 
 def _shard_trainer(state: dict, layers: list[int], batch: int, seed: int, epoch: int):
@@ -124,10 +116,9 @@ def _shard_trainer(state: dict, layers: list[int], batch: int, seed: int, epoch:
         y = pdf["y"].to_numpy(dtype=float)
         shard = int(pdf["shard"].iloc[0])
         flat, m, v, t = local_epoch(vec, m0, v0, t0, layers, x, y, batch, [seed, epoch, shard])
-        return pd.DataFrame({
-            "shard": [shard], "rows": [len(y)], "params": [flat.tolist()],
-            "m": [m.tolist()], "v": [v.tolist()], "steps": [t - t0],
-        })
+        n = float(len(y))
+        # Row-weighted parameters and Adam moments, then the row count and the steps taken.
+        return pd.DataFrame({"vals": [np.concatenate([flat * n, m * n, v * n, [n, float(t - t0)]]).tolist()]})
 
     return train
 
@@ -160,17 +151,15 @@ def fit(
     shards = prepare_shards(rows, key, features, label, shard_rows, seed)
     for epoch in range(state["epoch"], epochs):
         trainer = _shard_trainer(state, layers, batch, seed, epoch)
-        results = shards.groupBy("shard").applyInPandas(trainer, _SHARD_OUT).collect()
-        results = sorted(results, key=lambda r: r["shard"])
-        total = sum(r["rows"] for r in results)
-
-        def avg(name):
-            return (sum(np.array(r[name]) * r["rows"] for r in results) / total).tolist()
-
+        sums, maxima = pooled(shards.groupBy("shard").applyInPandas(trainer, SHARD_RESULT))
+        size = (len(sums) - 2) // 3
+        total = sums[-2]
         state = {
             "epoch": epoch + 1,
-            "params": avg("params"), "m": avg("m"), "v": avg("v"),
-            "t": int(state["t"] + max(r["steps"] for r in results)),
+            "params": (sums[:size] / total).tolist(),
+            "m": (sums[size:2 * size] / total).tolist(),
+            "v": (sums[2 * size:3 * size] / total).tolist(),
+            "t": int(state["t"] + maxima[-1]),
         }
         write_text(spark, f"{state_dir}/epoch_{epoch + 1:05d}.json", json.dumps(state))
     return _unflatten(np.array(state["params"]), layers)
