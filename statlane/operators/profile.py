@@ -50,39 +50,44 @@ def _skew_expr(n, skewness, std):
 def moments(df: DataFrame, columns: list[str]) -> DataFrame:
     """One pass over ``df``: rows, count, mean, std, skew, sem, min and max per column.
 
+    The columns are unpivoted to (position, column, value) rows and grouped
+    by column, so the aggregate stays seven functions wide however many
+    columns there are (a single wide aggregate compiles slowly) and is
+    partially aggregated before its shuffle of one row per column per task.
     Returns one row per column in ``columns`` order.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        v = present(df, c)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"std{i}"),
-            F.stddev_pop(v).alias(f"pstd{i}"),
-            F.skewness(v).alias(f"skew{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.max(v).alias(f"max{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(columns):
-        n = F.col(f"n{i}")
-        std = F.when(n >= 2, F.col(f"std{i}"))
-        rows.append(F.struct(
-            F.lit(i).alias("position"),
-            F.lit(c).alias("column"),
-            F.col("_rows").alias("rows"),
-            (F.col("_rows") - n).alias("missing"),
-            n.alias("count"),
-            F.col(f"mean{i}").alias("mean"),
-            std.alias("std"),
-            (std / F.sqrt(n.cast("double"))).alias("sem"),
-            _skew_expr(n, F.col(f"skew{i}"), F.col(f"pstd{i}")).alias("skew"),
-            F.col(f"min{i}").alias("min"),
-            F.col(f"max{i}").alias("max"),
-        ))
-    return wide.select(F.explode(F.array(*rows)).alias("_m")).select("_m.*")
+    spark = df.sparkSession
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column"), present(df, c).alias("v"))
+        for i, c in enumerate(columns)
+    ])).alias("_c")).select("_c.*")
+    agg = stacked.groupBy("position").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("v").alias("_n"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("_std"),
+        F.stddev_pop("v").alias("_pstd"),
+        F.skewness("v").alias("_skew"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    # One row per requested column, so an empty table still reports each column.
+    names = spark.range(len(columns)).select(
+        F.col("id").cast("int").alias("position"),
+        F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("id").cast("int") + 1).alias("column"),
+    )
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    rows = F.coalesce(F.col("_rows"), F.lit(0))
+    std = F.when(n >= 2, F.col("_std"))
+    return (
+        names.join(agg, "position", "left")
+        .select(
+            "position", "column", rows.alias("rows"), (rows - n).alias("missing"), n.alias("count"),
+            "mean", std.alias("std"), (std / F.sqrt(n.cast("double"))).alias("sem"),
+            _skew_expr(n, F.col("_skew"), F.col("_pstd")).alias("skew"), "min", "max",
+        )
+        .orderBy("position")
+    )
 
 
 def quartiles(df: DataFrame, columns: list[str]) -> DataFrame:

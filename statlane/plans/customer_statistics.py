@@ -114,8 +114,23 @@ def salary_age_holdout_regression(spark: SparkSession, source_dir: str, seed: in
     )
 
 
+def sample_comparison(customers: DataFrame, sample: DataFrame, name: str) -> DataFrame:
+    """Moments of every numeric customer column beside those of a drawn sample, one pass each."""
+    from statlane.operators import profile
+    from statlane.sources.customers import numeric_columns
+
+    cols = ["column", "count", "mean", "std", "skew", "min", "max"]
+    cust = profile.moments(customers, numeric_columns(customers)).select(F.lit("bank_customers").alias("source"), *cols)
+    drawn = profile.moments(sample.select(F.col("value").alias(name)), [name]).select(F.lit("sample").alias("source"), *cols)
+    return cust.unionByName(drawn)
+
+
 def _sample(spark, source_dir, distribution, n, loc, scale, seed):
-    return samples.draw(spark, distribution, n, loc, scale, seed)
+    """Store the draws and, beside them, their moments next to the customer columns'."""
+    base = output_dir(spark, source_dir, "samples", f"{distribution}_n{n}_loc{loc}_scale{scale}_seed{seed}")
+    stored = write_table(samples.draw(spark, distribution, n, loc, scale, seed), f"{base}/draws")
+    write_table(sample_comparison(load_customers(spark, source_dir), stored, distribution), f"{base}/comparison")
+    return stored
 
 
 def sample_exponential(spark: SparkSession, source_dir: str, n: int = 10_000, loc: float = 0.0,
@@ -137,13 +152,17 @@ SAMPLE_PLAN = [("exponential", 10_000, 80), ("normal", 5_000, 100), ("uniform",
 
 
 def sample_histograms(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
-    """Draw the three reference samples, store them, and bin each stored sample."""
+    """Draw the three reference samples, store them, and bin each stored sample.
+
+    Beside each stored sample goes its comparison with the customer columns
+    (see :func:`sample_comparison`).
+    """
     out = []
+    customers = load_customers(spark, source_dir)
     for name, n, bins in SAMPLE_PLAN:
-        stored = write_table(
-            samples.draw(spark, name, n, 0.0, 1.0, seed),
-            output_dir(spark, source_dir, "sample_histograms", f"{name}_seed{seed}"),
-        )
+        base = output_dir(spark, source_dir, "sample_histograms", f"{name}_seed{seed}")
+        stored = write_table(samples.draw(spark, name, n, 0.0, 1.0, seed), f"{base}/draws")
+        write_table(sample_comparison(customers, stored, name), f"{base}/comparison")
         hist = dist.histogram(stored.select(F.col("value").alias("x")), bins)
         out.append(hist.select(F.lit(name).alias("distribution"), "*"))
     result = out[0]
