@@ -8,6 +8,7 @@ and writes its fitted state next to them.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -175,22 +176,33 @@ def ridge_reviews(spark: SparkSession, source_dir: str, alpha: float = 1.0) -> D
     return dec.select("review_id", "decision", (F.col("decision") > 0).cast("int").alias("predicted"))
 
 
+def _projector(matrix: np.ndarray):
+    def run(batches):
+        for pdf in batches:
+            out = np.zeros((len(pdf), matrix.shape[1]))
+            for r, (t, v) in enumerate(zip(pdf["terms"], pdf["tfs"])):
+                if len(t):
+                    out[r] = np.asarray(v, dtype=float) @ matrix[np.asarray(t, dtype=np.int64)]
+            yield pd.DataFrame({"review_id": pdf["review_id"], "tfs": list(out)})
+
+    return run
+
+
 def _projected(f: ReviewFeatures, dims: int, seed: int) -> DataFrame:
-    """(review_id, terms=0..dims-1, tfs=projection): counts times a seeded Gaussian matrix."""
+    """(review_id, terms=0..dims-1, tfs=projection): counts times a seeded Gaussian matrix.
+
+    The matrix is vocabulary x ``dims`` (at most 1,500 x ``dims``) and
+    travels with the task; each row's projection is the count-weighted sum
+    of the matrix rows of its terms, computed per Arrow batch.
+    """
     rng = np.random.default_rng(seed)
-    width = _width(f)
-    matrix = rng.standard_normal((width, dims)) / np.sqrt(dims)
-    rows = [(int(j), [float(v) for v in matrix[j]]) for j in range(width)]
-    # One row per vocabulary term.
-    proj = f.reviews.sparkSession.createDataFrame(rows, "term_id int, r array<double>")
-    sums = f.counts.join(F.broadcast(proj), "term_id").groupBy("review_id").agg(
-        *[F.sum(F.col("tf") * F.col("r")[i]).alias(f"p{i}") for i in range(dims)]
-    )
-    return f.reviews.select("review_id").join(sums, "review_id", "left").select(
-        "review_id",
-        F.sequence(F.lit(0), F.lit(dims - 1)).alias("terms"),
-        F.array(*[F.coalesce(F.col(f"p{i}"), F.lit(0.0)) for i in range(dims)]).alias("tfs"),
+    matrix = rng.standard_normal((_width(f), dims)) / np.sqrt(dims)
+    empty = F.array().cast("array<int>")
+    vec = f.reviews.select("review_id").join(_vectors(f), "review_id", "left").select(
+        "review_id", F.coalesce("terms", empty).alias("terms"), F.coalesce("tfs", empty).alias("tfs")
     )
+    sketch = vec.mapInPandas(_projector(matrix), "review_id long, tfs array<double>")
+    return sketch.select("review_id", F.sequence(F.lit(0), F.lit(dims - 1)).alias("terms"), "tfs")
 
 
 def _sparse_sq_distance(qt, qv, tt, tv):
