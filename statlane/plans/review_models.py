@@ -20,7 +20,7 @@ from statlane.functions.splits import train_test_split
 from statlane.models import linear, naive_bayes, neighbours
 from statlane.operators import metrics, text
 from statlane.plans.review_text import ReviewFeatures, build_features
-from statlane.session import output_dir
+from statlane.session import checkpointed, output_dir
 from statlane.sources.versioned import write_table
 
 NB_ALPHA = 0.01
@@ -180,20 +180,27 @@ def _projector(matrix: np.ndarray):
     def run(batches):
         for pdf in batches:
             out = np.zeros((len(pdf), matrix.shape[1]))
+            sq = np.zeros(len(pdf))
             for r, (t, v) in enumerate(zip(pdf["terms"], pdf["tfs"])):
                 if len(t):
-                    out[r] = np.asarray(v, dtype=float) @ matrix[np.asarray(t, dtype=np.int64)]
-            yield pd.DataFrame({"review_id": pdf["review_id"], "tfs": list(out)})
+                    v = np.asarray(v, dtype=float)
+                    out[r] = v @ matrix[np.asarray(t, dtype=np.int64)]
+                    sq[r] = v @ v
+            yield pd.DataFrame({
+                "review_id": pdf["review_id"], "terms": pdf["terms"], "tfs": pdf["tfs"],
+                "sketch": list(out), "sq": sq,
+            })
 
     return run
 
 
-def _projected(f: ReviewFeatures, dims: int, seed: int) -> DataFrame:
-    """(review_id, terms=0..dims-1, tfs=projection): counts times a seeded Gaussian matrix.
+def _sketched(f: ReviewFeatures, dims: int, seed: int) -> DataFrame:
+    """(review_id, terms, tfs, sketch, sq) for every review, materialised once.
 
-    The matrix is vocabulary x ``dims`` (at most 1,500 x ``dims``) and
-    travels with the task; each row's projection is the count-weighted sum
-    of the matrix rows of its terms, computed per Arrow batch.
+    ``sketch`` is the count vector times a seeded vocabulary x ``dims``
+    Gaussian matrix (at most 1,500 x ``dims``, shipped with the task) and
+    ``sq`` the exact squared norm of the counts.  Both sides of the search
+    and the block counts read the stored copy instead of re-projecting.
     """
     rng = np.random.default_rng(seed)
     matrix = rng.standard_normal((_width(f), dims)) / np.sqrt(dims)
@@ -201,59 +208,24 @@ def _projected(f: ReviewFeatures, dims: int, seed: int) -> DataFrame:
     vec = f.reviews.select("review_id").join(_vectors(f), "review_id", "left").select(
         "review_id", F.coalesce("terms", empty).alias("terms"), F.coalesce("tfs", empty).alias("tfs")
     )
-    sketch = vec.mapInPandas(_projector(matrix), "review_id long, tfs array<double>")
-    return sketch.select("review_id", F.sequence(F.lit(0), F.lit(dims - 1)).alias("terms"), "tfs")
-
-
-def _sparse_sq_distance(qt, qv, tt, tv):
-    """Squared Euclidean distance of two sparse count vectors given as (terms, counts) arrays."""
-    qmap = F.map_from_arrays(qt, qv)
-    dot = F.aggregate(
-        F.arrays_zip(tt.alias("t"), tv.alias("v")), F.lit(0.0),
-        lambda acc, e: acc + e["v"] * F.coalesce(F.element_at(qmap, e["t"]), F.lit(0)),
-    )
-    def squares(v):
-        return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x)
-
-    return squares(qv) + squares(tv) - 2 * dot
+    schema = "review_id long, terms array<int>, tfs array<int>, sketch array<double>, sq double"
+    return checkpointed(vec.mapInPandas(_projector(matrix), schema))
 
 
 def approximate_neighbours(
     f: ReviewFeatures, queries: DataFrame, lab: DataFrame, dims: int, candidates: int, short_rows: int, seed: int,
 ) -> DataFrame:
-    """(query_id, neighbours): the best four candidates by exact distance, as in :func:`knn_reviews_approx`."""
-    unl = queries
-    # The sketch is built once per side so the two sides stay distinct plans.
-    q = unl.join(_projected(f, dims, seed), "review_id").select(F.col("review_id").alias("query_id"), "terms", "tfs")
-    sq = _vectors(f).select(
-        "review_id", F.aggregate("tfs", F.lit(0.0), lambda a, x: a + x * x).alias("sq")
+    """(query_id, neighbours): the best four sketch candidates by exact distance, as in :func:`knn_reviews_approx`."""
+    sk = _sketched(f, dims, seed)
+    # Both sides read the one stored sketch; fresh aliases keep their columns apart in the cogroup.
+    q = queries.select("review_id").join(sk, "review_id").select(
+        F.col("review_id").alias("query_id"), *[F.col(c).alias(c) for c in ("sketch", "terms", "tfs")]
     )
-    t = lab.join(_projected(f, dims, seed), "review_id").join(sq, "review_id", "left").select(
-        F.col("review_id").alias("train_id"), F.col("liked").cast("int").alias("liked"), "terms", "tfs",
-        F.coalesce("sq", F.lit(0.0)).alias("sq"),
-    )
-    found = neighbours.nearest(q, t, dims, candidates, known_norms=True).select(
-        "query_id", F.explode("neighbours").alias("n")
-    ).select("query_id", F.col("n.train_id").alias("train_id"), F.col("n.liked").alias("liked"))
-    norms = lab.join(_vectors(f), "review_id", "left").select(
+    t = lab.join(sk, "review_id").select(
         F.col("review_id").alias("train_id"), F.col("liked").cast("int").alias("liked"),
-        F.aggregate(F.coalesce("tfs", F.array().cast("array<int>")), F.lit(0), lambda a, x: a + x * x).alias("_sq"),
-    )
-    shortest = norms.orderBy("_sq", "train_id").limit(short_rows).select("train_id", "liked")
-    # ``shortest`` holds ``short_rows`` rows.
-    extra = q.select("query_id").join(F.broadcast(shortest), how="inner")
-    found = found.unionByName(extra).dropDuplicates(["query_id", "train_id"])
-    empty = F.array().cast("array<int>")
-    qv = _vectors(f).select(F.col("review_id").alias("query_id"), F.col("terms").alias("qt"), F.col("tfs").alias("qv"))
-    tv = _vectors(f).select(F.col("review_id").alias("train_id"), F.col("terms").alias("tt"), F.col("tfs").alias("tv"))
-    pairs = found.join(qv, "query_id", "left").join(tv, "train_id", "left")
-    dist = _sparse_sq_distance(
-        F.coalesce("qt", empty), F.coalesce("qv", empty), F.coalesce("tt", empty), F.coalesce("tv", empty)
+        *[F.col(c).alias(c) for c in ("sketch", "terms", "tfs", "sq")],
     )
-    exact = pairs.select("query_id", F.struct(dist.alias("dist"), "train_id", "liked").alias("c")).groupBy(
-        "query_id"
-    ).agg(F.slice(F.array_sort(F.collect_list("c")), 1, K_NEIGHBOURS).alias("neighbours"))
-    return exact
+    return neighbours.nearest_reranked(q, t, _width(f), K_NEIGHBOURS, candidates, short_rows)
 
 
 def knn_reviews_approx(
@@ -262,15 +234,16 @@ def knn_reviews_approx(
     """Approximate neighbour vote: candidates from a random-projection sketch, re-ranked exactly.
 
     Counts are projected to ``dims`` dimensions with a seeded Gaussian
-    matrix (Johnson-Lindenstrauss); each query takes the ``candidates``
-    training rows with the smallest ``|t|^2 - 2 q.t``, using the exact
-    training norm and the sketched inner product (the blocked search over
-    ``dims`` instead of vocabulary-many columns).  Every query also considers the
-    ``short_rows`` training rows of smallest norm: for a query sharing no
-    term with a training row their distance is the sum of squared norms,
-    which the sketch resolves poorly.  The exact count distance then
-    re-ranks all candidates and the best four vote.  A query left without candidates
-    gets the majority training label.
+    matrix (Johnson-Lindenstrauss).  The blocked search compares queries
+    and training rows over those ``dims`` columns instead of the whole
+    vocabulary: in each (query block, training block) task a query takes
+    the ``candidates`` training rows with the smallest ``|t|^2 - 2 q.t``
+    (exact training norm, sketched inner product) plus the block's
+    ``short_rows`` rows of smallest norm - for a query sharing no term with
+    a training row their distance is the sum of squared norms, which the
+    sketch resolves poorly.  The exact count distance re-ranks those in the
+    same task and the best four over all blocks vote.  A query left without
+    candidates gets the majority training label.
     """
     f = _features(spark, source_dir)
     lab = _labelled(f)

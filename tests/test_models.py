@@ -88,6 +88,37 @@ def test_blocked_neighbours_match_brute_force(spark, corpus, block_rows):
     assert got == _brute_neighbours(rows, query_ids, train_ids, 4)
 
 
+@pytest.mark.parametrize("block_rows", [4096, 7])
+@pytest.mark.parametrize("sketch_kind, candidates, short_rows", [("random", 1000, 0), ("identity", 4, 0), ("zero", 1, 100)])
+def test_reranked_neighbours_match_brute_force(spark, corpus, block_rows, sketch_kind, candidates, short_rows):
+    # Each case leaves the exact re-rank a candidate set that holds the true
+    # neighbours: every row of a block, an exact sketch, or all rows by norm.
+    counts, reviews, vocab, rows, labels = corpus
+    ids = [r for r, _ in labels]
+    x = _dense(rows, ids)
+    if sketch_kind == "random":
+        sketch = x @ np.random.default_rng(3).standard_normal((WIDTH, 3))
+    elif sketch_kind == "identity":
+        sketch = x
+    else:
+        sketch = np.zeros((len(ids), 2))
+    table = spark.createDataFrame(
+        [(rid, [int(t) for t in np.flatnonzero(x[i])], [int(v) for v in x[i][x[i] > 0]],
+          [float(v) for v in sketch[i]], float(x[i] @ x[i]), lab)
+         for i, (rid, lab) in enumerate(labels)],
+        "review_id long, terms array<int>, tfs array<int>, sketch array<double>, sq double, liked int",
+    )
+    q = table.where("liked is null").select(F.col("review_id").alias("query_id"), "sketch", "terms", "tfs")
+    t = table.where("liked is not null").select(
+        F.col("review_id").alias("train_id"), "liked", "sketch", "terms", "tfs", "sq")
+    got = {r["query_id"]: [n["train_id"] for n in r["neighbours"]]
+           for r in neighbours.nearest_reranked(q, t, WIDTH, 4, candidates, short_rows,
+                                                block_rows=block_rows).collect()}
+    query_ids = [r for r, l in labels if l is None]
+    train_ids = [r for r, l in labels if l is not None]
+    assert got == _brute_neighbours(rows, query_ids, train_ids, 4)
+
+
 def test_vote_ties_go_to_zero(spark):
     df = spark.createDataFrame(
         [(1, [(0.0, 1, 1), (1.0, 2, 1), (1.0, 3, 0), (2.0, 4, 0)])],
@@ -118,3 +149,11 @@ def test_stratified_folds_balance_classes(spark):
     per = got.groupby(["y", "fold"]).size().unstack()
     assert (per.max(axis=1) - per.min(axis=1)).max() <= 1
     assert pd.Series(got["k"]).is_unique
+
+
+@pytest.mark.parametrize("m", [1, 3, 9])
+def test_smallest_per_row_matches_stable_sort(m):
+    values = np.random.default_rng(m).integers(0, 4, size=(30, 10)).astype(float)
+    got = neighbours._smallest_per_row(values, m)
+    want = np.argsort(values, axis=1, kind="stable")[:, :m]
+    assert [sorted(r) for r in got.tolist()] == [sorted(r) for r in want.tolist()]
