@@ -36,7 +36,7 @@ NAMING = 48
 SPREAD = 3000
 
 #: Bytes of text in one suffix array.
-SHARD = 1 << 21
+SHARD = 1 << 20
 
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,17 +89,17 @@ def common_prefixes(order: np.ndarray, wide: np.ndarray, most: int, lane: int =
         place = slot[here]
         before = order[place - 1]
         length = np.maximum(length - 1, 0)
+        room = n - np.maximum(here, before)
         left = np.arange(len(here))
         while len(left):
-            a, b, done = here[left], before[left], length[left]
-            differ = wide[a + done] ^ wide[b + done]
-            same = (differ == 0) & (done < most) & (np.maximum(a, b) + done < n)
-            length[left[same]] += 8
-            last, differ = left[~same], differ[~same]
-            for k in range(1, 8):
-                length[last] += (differ >> np.uint64(64 - 8 * k)) == 0
-            left = left[same]
-        length = np.minimum(length, n - np.maximum(here, before))
+            done = length[left]
+            differ = wide[here[left] + done] ^ wide[before[left] + done]
+            # Clearing the bit below the highest keeps the rounding to a float from reaching the next power of two.
+            bits = np.frexp((differ & ~(differ >> np.uint64(1))).astype(np.float64))[1]
+            done += (64 - bits) >> 3
+            length[left] = done
+            left = left[(differ == 0) & (done < most) & (done < room[left])]
+        length = np.minimum(length, room)
         length[place == 0] = 0
         shared[here] = length
     return shared[order]
