@@ -69,7 +69,7 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, wide
 
 
-def common_prefixes(order: np.ndarray, wide: np.ndarray, most: int, lane: int = 256) -> np.ndarray:
+def common_prefixes(order: np.ndarray, wide: np.ndarray, most: int, lane: int = 128) -> np.ndarray:
     """Length that each suffix shares with its neighbour before it in ``order``, up to about ``most``.
 
     Kasai's walk in text order, where the shared length falls by one at most

@@ -9,7 +9,7 @@ in ascending order of their ids:
 ``doc_ids``  ids of the block's documents
 ``offsets``  place of each document's first token id in the block, and the end
 ``bits``     width of a token id
-``payload``  the token ids, packed without gaps, highest bit first
+``payload``  the token ids, packed without gaps
 =========== ============================================================
 
 Parquet keeps the smallest and largest ``first_id`` of each row group, so a
@@ -37,18 +37,32 @@ BLOCK = 1 << 18
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
-    """Write each id with ``bits`` bits, highest bit first; the last byte is filled up with zeros."""
-    shifts = np.arange(bits - 1, -1, -1, dtype=np.uint32)
-    return np.packbits((ids[:, None] >> shifts & 1).astype(np.uint8)).tobytes() if len(ids) else b""
+    """Write each id with ``bits`` bits, lowest bit first: 64 ids take ``bits`` little-endian words of 64 bits."""
+    lanes = np.zeros((-(-len(ids) // 64), 64), np.uint64)
+    lanes.ravel()[: len(ids)] = ids
+    lanes = np.ascontiguousarray(lanes.T)
+    words = np.zeros((bits, lanes.shape[1]), np.uint64)
+    for k, lane in enumerate(lanes):
+        word, shift = divmod(k * bits, 64)
+        words[word] |= lane << np.uint64(shift)
+        if shift + bits > 64:
+            words[word + 1] |= lane >> np.uint64(64 - shift)
+    return words.T.astype("<u8").tobytes()
 
 
 def unpack(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
-    """Ids ``start`` to ``stop`` of a packed block; only their bytes are looked at."""
-    first = start * bits // 8
-    raw = np.frombuffer(payload, np.uint8, -(-stop * bits // 8) - first, first) if stop > start else np.zeros(0, np.uint8)
-    skip = start * bits - first * 8
-    lines = np.unpackbits(raw)[skip : skip + (stop - start) * bits].reshape(-1, bits)
-    return lines @ (np.uint32(1) << np.arange(bits - 1, -1, -1, dtype=np.uint32))
+    """Ids ``start`` to ``stop`` of a packed block; only the words that hold them are looked at."""
+    first, last = start // 64, -(-stop // 64)
+    words = np.frombuffer(payload, "<u8", (last - first) * bits, first * bits * 8).reshape(-1, bits)
+    words = np.ascontiguousarray(words.T)
+    lanes = np.empty((64, last - first), np.uint32)
+    for k in range(64):
+        word, shift = divmod(k * bits, 64)
+        lane = words[word] >> np.uint64(shift)
+        if shift + bits > 64:
+            lane |= words[word + 1] << np.uint64(64 - shift)
+        lanes[k] = lane & np.uint64((1 << bits) - 1)
+    return lanes.T.ravel()[start - first * 64 : stop - first * 64]
 
 
 def write_store(
