@@ -80,7 +80,7 @@ def write_store(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, block, held, names, sizes = TaskContext.get().partitionId(), 0, [], [], []
+        shard, block, n, held, names, sizes = TaskContext.get().partitionId(), 0, 0, [], [], []
         id_type = None
 
         def row() -> pa.RecordBatch:
@@ -96,15 +96,16 @@ def write_store(
 
         for batch in batches:
             id_type = batch.column(0).type
-            for k in range(0, len(batch), 256):
-                ids, at = encoder(vocabulary).encode(batch.column(1)[k : k + 256].to_pylist())
-                for name, a, b in zip(batch.column(0)[k : k + 256].to_pylist(), at[:-1], at[1:]):
+            for k in range(0, len(batch), 1024):
+                ids, at = encoder(vocabulary).encode(batch.column(1)[k : k + 1024].to_pylist())
+                for name, a, b in zip(batch.column(0)[k : k + 1024].to_pylist(), at[:-1], at[1:]):
                     held += [ids[a:b], np.array([end_id], np.uint32)]
                     names.append(name)
                     sizes.append(int(b - a) + 1)
-                    if sum(sizes) >= BLOCK:
+                    n += sizes[-1]
+                    if n >= BLOCK:
                         yield row()
-                        block, held, names, sizes = block + 1, [], [], []
+                        block, n, held, names, sizes = block + 1, 0, [], [], []
         if names:
             yield row()
 

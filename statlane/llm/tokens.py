@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 
 import numpy as np
 
-#: Distinct pieces of text whose ids a worker remembers before it starts anew.
-REMEMBERED = 400_000
+#: Distinct words, and distinct parts of words, that a worker remembers before it starts anew.
+WORDS, PARTS = 500_000, 1_000_000
+
+_CLOSING = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -15,14 +18,41 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceEncoder:
-    """Encode texts piece by piece, each distinct piece once.
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [byte for byte in range(256) if byte not in plain]
+    return {byte: chr(byte) for byte in plain} | {byte: chr(256 + k) for k, byte in enumerate(rest)}
+
+
+class _Numbered(dict):
+    """Gives each new key the next number, and lists the keys that are new."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+    def numbers(self, keys: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
+
+    def taken(self) -> list[str]:
+        new, self.new = self.new, []
+        return new
 
-    A text is cut before each blank.  Where a vocabulary treats a blank as
-    the start of the next word, or drops it, no token reaches over such a
-    cut, so the pieces' ids end to end are the text's ids.  That does not
-    hold for a run of blanks or a blank at the end; such texts are encoded
-    whole.  Strings that look like special tokens are ordinary text.
+
+class WordEncoder:
+    """Encode texts word by word, each distinct word once.
+
+    A text is cut before each blank, and a word of letters before its closing
+    punctuation.  Where a vocabulary treats a blank as the start of the next
+    word, or drops it, and keeps letters apart from punctuation, no token
+    reaches over such a cut, so the parts' ids end to end are the text's ids.
+    That does not hold for a run of blanks or a blank at the end; such texts
+    are encoded whole.  Strings that look like special tokens are ordinary text.
     """
 
     def __init__(self, path: str) -> None:
@@ -30,55 +60,80 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._merges = self._tokenizer.model
+        self._letters = _byte_letters()
+        self._folds = self._tokenizer.encode("A").ids == self._tokenizer.encode("a").ids
+        self._drops_blanks = self._tokenizer.encode(" a").ids == self._tokenizer.encode("a").ids
+        self._forget_words()
+        self._forget_parts()
+
+    def _forget_words(self) -> None:
+        self._words = _Numbered()
+        self._made_of = np.zeros((0, 2), np.int32)  # the parts of each word
+
+    def _forget_parts(self) -> None:
+        self._parts = _Numbered()
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        new = [piece for piece in dict.fromkeys(pieces) if piece not in self._known]
-        if len(self._known) + len(new) > REMEMBERED:
-            self._forget()
-            new = list(dict.fromkeys(pieces))
-        if new:
-            found = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in found for i in ids), np.uint32)])
-            ends = np.cumsum([len(ids) for ids in found])
-            self._ends = np.concatenate([self._ends, ends + self._ends[-1]])
+    def _split(self, word: str) -> tuple[str, str]:
+        blank = "" if self._drops_blanks else " "
+        if word[:1] == "\0":  # the start of a text
+            blank, word = "", word[1:]
+        stem = word.rstrip(_CLOSING)
+        if not stem.isalpha():
+            return blank + word, ""
+        # The last letter of a Greek word has a form of its own, which Python's lower() knows and tokenizers don't.
+        return blank + (stem.lower() if self._folds and "\u03a3" not in stem else stem), word[len(stem) :]
+
+    def _encode_part(self, part: str) -> list[int]:
+        """Ids of one part; a word of letters goes straight to the vocabulary's merges."""
+        letters = part[1:] if part[:1] == " " else part
+        if letters.isalpha() and (letters.isascii() or unicodedata.is_normalized("NFC", letters)):
+            if not self._folds or letters.islower():
+                letters = part if part.isascii() else part.encode().decode("latin-1")
+                return [token.id for token in self._merges.tokenize(letters.translate(self._letters))]
+        return self._tokenizer.encode(part, add_special_tokens=False).ids
+
+    def _learn(self) -> None:
+        """Find the ids of the words met for the first time."""
+        parts = self._parts.numbers([part for word in self._words.taken() for part in self._split(word)])
+        self._made_of = np.concatenate([self._made_of, parts.reshape(-1, 2).astype(np.int32)])
+        found = [self._encode_part(part) for part in self._parts.taken()]
+        self._ids = np.concatenate([self._ids, np.array([i for ids in found for i in ids], np.uint32)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids start; a null has none."""
-        pieces: list[str] = []
-        counts = []
+        if len(self._words) > WORDS:
+            self._forget_words()
+        if len(self._parts) > PARTS:
+            self._forget_words()
+            self._forget_parts()
+        words: list[str] = []
+        first = [0]
         for text in texts:
-            if not text:
-                counts.append(0)
-            elif "  " in text or text[-1] == " ":
-                pieces.append(text)
-                counts.append(1)
-            else:
-                own = text.split(" ")
-                pieces.append(own[0])
-                pieces += [" " + x for x in own[1:]]
-                counts.append(len(own))
-        self._learn(pieces)
-        piece = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
-        start, size = self._ends[piece], self._ends[piece + 1] - self._ends[piece]
-        after = np.cumsum(size)
-        ids = self._ids[np.repeat(start - after + size, size) + np.arange(after[-1] if len(after) else 0)]
-        bounds = np.concatenate([[0], after])
-        return ids, bounds[np.concatenate([[0], np.cumsum(counts)])]
-
-
-_encoders: dict[str, PieceEncoder] = {}
-
-
-def encoder(path: str) -> PieceEncoder:
+            if text:
+                if "  " in text or "\0" in text or text[-1] == " ":
+                    words.append("\0" + text)
+                else:
+                    words += ("\0" + text).split(" ")
+            first.append(len(words))
+        word = self._words.numbers(words)
+        self._learn()
+        part = self._made_of[word].ravel()
+        start, size = self._ends[part], self._ends[part + 1] - self._ends[part]
+        bounds = np.concatenate([[0], np.cumsum(size)])
+        ids = self._ids[np.repeat(start - bounds[:-1], size) + np.arange(bounds[-1])]
+        return ids, bounds[2 * np.array(first)]
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def encoder(path: str) -> WordEncoder:
     """The worker's encoder for a vocabulary file; it keeps what it has learnt from one task to the next."""
     if path not in _encoders:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _encoders[path] = PieceEncoder(path)
+        _encoders[path] = WordEncoder(path)
     return _encoders[path]
