@@ -7,8 +7,8 @@ import unicodedata
 
 import numpy as np
 
-#: Distinct words, and distinct parts of words, that a worker remembers before it starts anew.
-WORDS, PARTS = 500_000, 1_000_000
+#: Distinct words that a worker remembers before it starts anew.
+WORDS = 1_100_000
 
 _CLOSING = ".,;:!?"
 
@@ -50,7 +50,7 @@ class WordEncoder:
     A text is cut before each blank, and a word of letters before its closing
     punctuation.  Where a vocabulary treats a blank as the start of the next
     word, or drops it, and keeps letters apart from punctuation, no token
-    reaches over such a cut, so the parts' ids end to end are the text's ids.
+    reaches over such a cut, so the ids end to end are those of the text.
     That does not hold for a run of blanks or a blank at the end; such texts
     are encoded whole.  Strings that look like special tokens are ordinary text.
     """
@@ -64,52 +64,34 @@ class WordEncoder:
         self._letters = _byte_letters()
         self._folds = self._tokenizer.encode("A").ids == self._tokenizer.encode("a").ids
         self._drops_blanks = self._tokenizer.encode(" a").ids == self._tokenizer.encode("a").ids
-        self._forget_words()
-        self._forget_parts()
+        self._closings: dict[str, list[int]] = {"": []}
+        self._forget()
 
-    def _forget_words(self) -> None:
+    def _forget(self) -> None:
         self._words = _Numbered()
-        self._made_of = np.zeros((0, 2), np.int32)  # the parts of each word
-
-    def _forget_parts(self) -> None:
-        self._parts = _Numbered()
-        self._ids = np.zeros(0, np.uint32)
+        self._ids = np.zeros(0, np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self._ends = np.zeros(1, np.int64)
 
-    def _split(self, word: str) -> tuple[str, str]:
-        blank = "" if self._drops_blanks else " "
+    def _encode_word(self, word: str) -> list[int]:
+        """Ids of a word and the blank before it; letters go straight to the vocabulary's merges."""
+        blank = " "
         if word[:1] == "\0":  # the start of a text
             blank, word = "", word[1:]
         stem = word.rstrip(_CLOSING)
-        if not stem.isalpha():
-            return blank + word, ""
         # The last letter of a Greek word has a form of its own, which Python's lower() knows and tokenizers don't.
-        return blank + (stem.lower() if self._folds and "\u03a3" not in stem else stem), word[len(stem) :]
-
-    def _encode_part(self, part: str) -> list[int]:
-        """Ids of one part; a word of letters goes straight to the vocabulary's merges."""
-        letters = part[1:] if part[:1] == " " else part
-        if letters.isalpha() and (letters.isascii() or unicodedata.is_normalized("NFC", letters)):
-            if not self._folds or letters.islower():
-                letters = part if part.isascii() else part.encode().decode("latin-1")
-                return [token.id for token in self._merges.tokenize(letters.translate(self._letters))]
-        return self._tokenizer.encode(part, add_special_tokens=False).ids
-
-    def _learn(self) -> None:
-        """Find the ids of the words met for the first time."""
-        parts = self._parts.numbers([part for word in self._words.taken() for part in self._split(word)])
-        self._made_of = np.concatenate([self._made_of, parts.reshape(-1, 2).astype(np.int32)])
-        found = [self._encode_part(part) for part in self._parts.taken()]
-        self._ids = np.concatenate([self._ids, np.array([i for ids in found for i in ids], np.uint32)])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+        if not stem.isalpha() or "\u03a3" in stem or not (stem.isascii() or unicodedata.is_normalized("NFC", stem)):
+            return self._tokenizer.encode(blank + word, add_special_tokens=False).ids
+        closing = word[len(stem) :]
+        if closing not in self._closings:
+            self._closings[closing] = self._tokenizer.encode(closing, add_special_tokens=False).ids
+        letters = ("" if self._drops_blanks else blank) + (stem.lower() if self._folds else stem)
+        letters = letters if letters.isascii() else letters.encode().decode("latin-1")
+        return [x.id for x in self._merges.tokenize(letters.translate(self._letters))] + self._closings[closing]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids start; a null has none."""
         if len(self._words) > WORDS:
-            self._forget_words()
-        if len(self._parts) > PARTS:
-            self._forget_words()
-            self._forget_parts()
+            self._forget()
         words: list[str] = []
         first = [0]
         for text in texts:
@@ -120,12 +102,17 @@ class WordEncoder:
                     words += ("\0" + text).split(" ")
             first.append(len(words))
         word = self._words.numbers(words)
-        self._learn()
-        part = self._made_of[word].ravel()
-        start, size = self._ends[part], self._ends[part + 1] - self._ends[part]
+        found: list[int] = []
+        ends: list[int] = []
+        for new in self._words.taken():
+            found += self._encode_word(new)
+            ends.append(len(found))
+        self._ids = np.concatenate([self._ids, np.array(found, self._ids.dtype)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.array(ends, np.int64)])
+        start, size = self._ends[word], self._ends[word + 1] - self._ends[word]
         bounds = np.concatenate([[0], np.cumsum(size)])
         ids = self._ids[np.repeat(start - bounds[:-1], size) + np.arange(bounds[-1])]
-        return ids, bounds[2 * np.array(first)]
+        return ids.astype(np.uint32), bounds[first]
 
 
 _encoders: dict[str, WordEncoder] = {}
