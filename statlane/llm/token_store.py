@@ -96,9 +96,9 @@ def write_store(
 
         for batch in batches:
             id_type = batch.column(0).type
-            for k in range(0, len(batch), 1024):
-                ids, at = encoder(vocabulary).encode(batch.column(1)[k : k + 1024].to_pylist())
-                for name, a, b in zip(batch.column(0)[k : k + 1024].to_pylist(), at[:-1], at[1:]):
+            for k in range(0, len(batch), 512):
+                ids, at = encoder(vocabulary).encode(batch.column(1)[k : k + 512].to_pylist())
+                for name, a, b in zip(batch.column(0)[k : k + 512].to_pylist(), at[:-1], at[1:]):
                     held += [ids[a:b], np.array([end_id], np.uint32)]
                     names.append(name)
                     sizes.append(int(b - a) + 1)
