@@ -2,9 +2,9 @@
 
 Every run of ten words of an item is a window.  The windows' hashes form a
 small table that Spark sends to all tasks and looks up for the word runs of
-the documents; a hit is confirmed on the words themselves.  Most documents
-are never cut into runs: each window is known by its longest word, and a
-document without any of these words holds no window.
+the documents; a hit is confirmed on the words themselves.  Few documents
+are cut into runs: each window is known by its longest word, and only the
+runs around such a word can be one.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from statlane.session import read_table
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Windows of so many words at most are looked for by a set of their longest words.
-KNOWN_WORDS = 200_000
+#: Windows that are sent to all tasks at most.  A larger benchmark is joined by shuffling.
+SENT = 200_000
 
 
 def words_of(text: Column) -> Column:
@@ -28,10 +28,10 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), _BETWEEN), lambda w: w != "")
 
 
-def _runs(words: Column, length: Column) -> Column:
-    """All runs of ``length`` neighbouring words with their places."""
-    last = F.size(words) - length
-    places = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+def _runs(words: Column, first: Column, last: Column, length: Column) -> Column:
+    """Runs of ``length`` neighbouring words that start at ``first`` to ``last``, with their places."""
+    last = F.least(last, F.size(words) - length)
+    places = F.when(last >= first, F.sequence(first, F.greatest(first, last))).otherwise(F.array().cast("array<int>"))
     return F.transform(places, lambda k: F.struct(k.alias("place"), F.slice(words, k + 1, length).alias("run")))
 
 
@@ -43,7 +43,7 @@ def benchmark_windows(items: DataFrame, id_col: str = "item_id", text_col: str =
     words = words_of(F.col(text_col))
     cut = items.select(F.col(id_col).alias("item"), words.alias("words")).where("size(words) > 0")
     length = F.least(F.size("words"), F.lit(width))
-    runs = cut.select("item", F.explode(_runs(F.col("words"), length)).alias("found"))
+    runs = cut.select("item", F.explode(_runs(F.col("words"), F.lit(0), F.size("words"), length)).alias("found"))
     return runs.groupBy(F.col("found.run").alias("window")).agg(F.collect_set("item").alias("items")).select(
         "window", F.size("window").alias("length"), "items"
     )
@@ -58,24 +58,30 @@ def find_windows(docs: DataFrame, windows: DataFrame, text_col: str = "text") ->
     """
     windows = stored(windows, "benchmark-windows")
     lengths = [row[0] for row in windows.select("length").distinct().collect()]  # ten values at most
+    if not lengths:
+        return docs.select(F.md5(text_col).alias("text_key"), F.array(F.lit(0)).alias("hit"), F.array(F.lit("")).alias("items")).limit(0)
     texts = docs.select(F.md5(text_col).alias("text_key"), words_of(F.col(text_col)).alias("words"))
     longest = F.array_max(F.transform("window", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
     known = windows.select(longest.alias("word")).distinct()
-    if known.count() <= KNOWN_WORDS:
-        marks = F.lit([row[0] for row in known.collect()]) if lengths else F.array().cast("array<string>")
-        texts = texts.where(F.arrays_overlap("words", marks))
+    windows = windows.withColumn("hash", F.xxhash64("window"))
+    if windows.count() <= SENT:
+        windows = F.broadcast(windows)
+        texts = texts.withColumn("marks", F.array_intersect("words", F.lit([row[0] for row in known.collect()])))
     else:
-        # A very large benchmark: match single words instead of carrying their set to every task.
-        some = texts.select("text_key", F.explode("words").alias("word")).join(known, "word", "left_semi")
-        texts = texts.join(some.select("text_key").distinct(), "text_key", "left_semi")
+        marks = texts.select("text_key", F.explode("words").alias("word")).join(known, "word")
+        texts = texts.join(marks.groupBy("text_key").agg(F.collect_set("word").alias("marks")), "text_key")
 
-    runs = F.flatten(F.array(*(_runs(F.col("words"), F.lit(n)) for n in lengths))) if lengths else None
-    if runs is None:
-        return texts.select("text_key", F.array(F.lit(0)).alias("hit"), F.array(F.lit(None)).alias("items")).limit(0)
+    marked = F.filter(
+        F.sequence(F.lit(0), F.size("words") - 1), lambda k: F.array_contains("marks", F.get("words", k))
+    )
+    around = F.flatten(F.transform(marked, lambda k: F.flatten(F.array(
+        *(_runs(F.col("words"), F.greatest(k - (n - 1), F.lit(0)), k, F.lit(n)) for n in lengths)
+    ))))
     found = (
-        texts.select("text_key", F.explode(runs).alias("found"))
+        texts.where("size(marks) > 0")
+        .select("text_key", F.explode(around).alias("found"))
         .select("text_key", "found.place", F.col("found.run").alias("run"), F.xxhash64("found.run").alias("hash"))
-        .join(windows.withColumn("hash", F.xxhash64("window")), "hash")
+        .join(windows, "hash")
         .where("run = window")
     )
     covered = F.transform(F.sequence(F.lit(0), F.col("length") - 1), lambda k: F.col("place") + k)
