@@ -54,10 +54,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; it depends on nothing outside the span."""
+    """A 64-bit hash of each span of bytes, or of 64-bit values; it depends on nothing outside the span."""
     power, inverse = _powers(max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_TABLE[data] * power[: len(data)], out=sums[1:])
+    values = _TABLE[data] if data.dtype == np.uint8 else mixed(data)
+    np.cumsum(values * power[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
