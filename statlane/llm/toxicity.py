@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlane.llm.storage import stored
 from statlane.session import read_table
 
 #: Labelled texts that a model is fitted on at most; beyond that, those with the smallest hash of their id.
@@ -94,24 +95,25 @@ def fit_severity(examples: DataFrame, grade_col: str, id_col: str = "doc_id", te
     """
     some = (
         examples.where(F.col(grade_col).isNotNull())
-        .select(text_col, F.col(grade_col).cast("int").alias("grade"))
-        .orderBy(F.xxhash64(F.col(id_col).cast("string"), text_col))
+        .select(F.xxhash64(F.col(id_col).cast("string"), text_col).alias("example"), text_col, F.col(grade_col).cast("int").alias("grade"))
+        .orderBy("example")
         .limit(EXAMPLES)
     )
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"grade": batch["grade"], "names": [sorted(features_of(t)) for t in batch[text_col]]})
+            names = [sorted(features_of(text)) for text in batch[text_col]]
+            yield pd.DataFrame({"example": batch["example"], "grade": batch["grade"], "names": names})
 
-    named = some.mapInPandas(features, "grade int, names array<string>").withColumn("example", F.monotonically_increasing_id())
-    named = named.cache()
+    schema = "example bigint, grade int, names array<string>"
+    named = stored(some.repartition("example").mapInPandas(features, schema), "graded-features")
     totals = named.agg(F.count("*"), F.coalesce(F.max("grade"), F.lit(0)), F.avg((F.col("grade") > 0).cast("int"))).first()
     n, top, share = totals[0], totals[1], totals[2]
     if not n or not top:
-        named.unpersist()
         return OrdinalModel({}, np.array([20.0]))
     # Keep the features that tell most about the lowest step, judged by their log-likelihood ratio.
-    seen = named.select("grade", F.explode("names").alias("name")).groupBy("name").agg(
+    pairs = named.select("example", "grade", F.explode("names").alias("name"))
+    seen = pairs.groupBy("name").agg(
         F.count("*").alias("n"), F.sum((F.col("grade") > 0).cast("int")).alias("k")
     ).where("n >= 2")
     rate = F.col("k") / F.col("n")
@@ -120,13 +122,11 @@ def fit_severity(examples: DataFrame, grade_col: str, id_col: str = "doc_id", te
         + F.when(rate < 1, (1 - rate) * F.log((1 - rate) / F.lit(max(1 - share, 1e-9)))).otherwise(0)
     )
     kept = [row[0] for row in seen.orderBy(gain.desc(), "name").limit(FEATURES).collect()]
-    wanted = F.array_intersect("names", F.lit(kept)) if kept else F.array().cast("array<string>")
-    table = named.select("grade", wanted.alias("names")).toPandas()
-    named.unpersist()
-    place = {name: k for k, name in enumerate(kept)}
-    rows = np.repeat(np.arange(len(table)), [len(x) for x in table["names"]])
-    columns = np.array([place[name] for names in table["names"] for name in names], np.int64)
-    weights, thresholds = fit_ordinal(rows, columns, table["grade"].to_numpy(), max(len(kept), 1))
+    numbers = named.sparkSession.createDataFrame(list(enumerate(kept)), "place int, name string")
+    held = pairs.join(F.broadcast(numbers), "name").select("example", "place").toPandas()
+    grades = named.select("example", "grade").dropDuplicates(["example"]).toPandas().sort_values("example")
+    rows = np.searchsorted(grades["example"].to_numpy(), held["example"].to_numpy())
+    weights, thresholds = fit_ordinal(rows, held["place"].to_numpy(), grades["grade"].to_numpy(), max(len(kept), 1))
     return OrdinalModel({name: float(w) for name, w in zip(kept, weights) if abs(w) > 1e-6}, thresholds)
 
 
@@ -151,7 +151,9 @@ def severity_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
     densely it uses words that only toxic texts of the sample use.
     """
     labelled = docs.select("doc_id", "text").join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
-    some = labelled.orderBy(F.xxhash64(F.col("doc_id").cast("string"))).limit(EXAMPLES).cache()
+    some = stored(
+        labelled.orderBy(F.xxhash64(F.col("doc_id").cast("string"))).limit(EXAMPLES).repartition("doc_id"), "labelled-texts"
+    )
     words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     telling = (
         some.select("toxic", F.explode(F.array_distinct(words)).alias("word"))
