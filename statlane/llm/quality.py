@@ -168,8 +168,10 @@ def held_out(id_col: str) -> Column:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, from a model that never saw the held-out quarter."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").where(~held_out("doc_id")).select("doc_id", "quality")
-    scores = quality_scores(docs, fit_quality(docs.join(labels, "doc_id")))
+    labels = read_table(spark, folder, "labels").where(~held_out("doc_id") & F.col("quality").isNotNull())
+    # EXAMPLES short rows at most are sent to the tasks, so that no text has to move.
+    some = labels.select("doc_id", "quality").orderBy(F.xxhash64(F.col("doc_id").cast("string"))).limit(EXAMPLES)
+    scores = quality_scores(docs, fit_quality(docs.join(F.broadcast(some), "doc_id")))
     return scores.select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
