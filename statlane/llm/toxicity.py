@@ -150,10 +150,10 @@ def severity_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The labels name no degrees, so a toxic text's grade follows from how
     densely it uses words that only toxic texts of the sample use.
     """
-    labelled = docs.select("doc_id", "text").join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
-    some = stored(
-        labelled.orderBy(F.xxhash64(F.col("doc_id").cast("string"))).limit(EXAMPLES).repartition("doc_id"), "labelled-texts"
-    )
+    marked = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    marked = marked.orderBy(F.xxhash64(F.col("doc_id").cast("string"))).limit(EXAMPLES)
+    # EXAMPLES short rows at most are sent to the tasks, so that no other text has to move.
+    some = stored(docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id"), "labelled-texts")
     words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     telling = (
         some.select("toxic", F.explode(F.array_distinct(words)).alias("word"))
