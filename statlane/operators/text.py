@@ -23,7 +23,6 @@ from statlane.functions.porter import stem as porter_stem
 from statlane.operators.features import broadcast_checked
 
 STEM_TABLE_BROADCAST_ROWS = 2_000_000
-STOP_LIST_LIMIT = 100_000
 
 
 def clean_text(review: Column) -> Column:
@@ -37,11 +36,9 @@ def tokenize(clean: Column) -> Column:
 
 
 def load_stop_words(stop_words: DataFrame, column: str = "word") -> list[str]:
-    """The stop list as a Python list; it is a small fixed table, checked before collecting."""
-    words = stop_words.select(column).where(F.col(column).isNotNull()).limit(STOP_LIST_LIMIT + 1).collect()
-    if len(words) > STOP_LIST_LIMIT:
-        raise ValueError("stop list is too large to hold as a constant")
-    return sorted({r[column] for r in words})
+    """The distinct stop words as a sorted Python list; a stop list is a small table that doesn't grow with the corpus."""
+    words = stop_words.select(column).where(F.col(column).isNotNull()).distinct().collect()
+    return sorted(r[column] for r in words)
 
 
 def remove_stop_words(tokens: Column, words: list[str]) -> Column:

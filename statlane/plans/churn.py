@@ -126,9 +126,12 @@ def churn_standard_scale(spark: SparkSession, source_dir: str, seed: int = 1) ->
 def _fitted(spark, source_dir, seed, epochs):
     scaled, enc, base = _scaled(spark, source_dir, seed)
     layers = [enc.width] + LAYERS_HIDDEN
+    # Saved epochs belong to the rows they were trained on; other rows start a new fit.
+    rows = spark.read.parquet(f"{base}/split").where(F.col("split") == "train")
+    n, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64("customer_id", "features", "label"))).first()
     params = network.fit(
         scaled.where(F.col("split") == "train"), "customer_id", "scaled", "label", layers,
-        f"{base}/network_state_e{epochs}", epochs=epochs, batch=10, seed=seed,
+        f"{base}/network_state_e{epochs}_{n}_{(digest or 0) % 2**64:016x}", epochs=epochs, batch=10, seed=seed,
     )
     weights = write_table(network.params_table(spark, params), f"{base}/weights_e{epochs}")
     return scaled, params, weights, base

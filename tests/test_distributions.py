@@ -1,3 +1,9 @@
+from collections import Counter
+from fractions import Fraction
+
+from pyspark.sql import functions as F
+
+from statlane.operators import distributions
 import numpy as np
 import pandas as pd
 import pytest
@@ -93,3 +99,12 @@ def test_bootstrap_interval_contains_mean(spark):
         assert r.mean == pytest.approx(means[r.g])
         assert r.ci_low <= r.mean <= r.ci_high
         assert r.ci_high - r.ci_low < 10
+
+
+def test_bins_compare_exactly(spark):
+    # An inner edge belongs to the bin above it: 7 is the lower edge of bin 50 of 100 over 0..14.
+    df = spark.createDataFrame([(0.0,), (7.0,), (14.0,)], "x double")
+    assert [r["bin"] for r in distributions.histogram(df, 100).where("rows > 0").orderBy("bin").collect()] == [0, 50, 99]
+    ages = spark.range(0, 151).select(F.col("id").cast("double").alias("x"))
+    expected = Counter(min(9, int((Fraction(2 * 9 * x + 150, 2 * 150)) // 1)) for x in range(151))
+    assert {r["bin"]: r["rows"] for r in distributions.cumulative_frequency(ages, 10).collect()} == dict(expected)

@@ -10,14 +10,15 @@ HEADER = ",".join(delimited.CUSTOMER_CSV_COLUMNS)
 # Made-up export lines for the test: good rows, quoting, and broken rows.
 CSV_LINES = [
     ("a.csv", 1, HEADER),
-    ("a.csv", 2, "1,15634602,Hargrave,619,France,Female,42,2,0.0,1,1,1,101348.88,1"),
-    ("a.csv", 3, '2,15647311,"Hill, Jr",608,Spain,Female,41,1,83807.86,1,0,1,112542.58,0\r'),
-    ("a.csv", 4, '3,15619304,"O""Neil",502,France,Female,,8,159660.8,3,1,0,113931.57,1'),
-    ("a.csv", 5, "4,15701354,Boni,699,France,Female,39,1,0.0,2,0,0,93826.63"),
-    ("a.csv", 6, "5,15737888,Mitchell,850,Spain,Female,forty,2,125510.82,1,1,1,79084.1,0"),
-    ("a.csv", 7, '6,15574012,"Chu,645,Spain,Male,44,8,113755.78,2,1,0,149756.71,1'),
+    ("a.csv", 2, "1,70000001,Quillor,611,Ardenia,Female,37,3,0.0,1,1,1,52000.5,1"),
+    ("a.csv", 3, '2,70000002,"Tarn, Elder",580,Caldera,Female,29,1,1200.25,1,0,1,61000.75,0\r'),
+    ("a.csv", 4, '3,70000003,"Vo""ss",495,Ardenia,Female,,6,98000.5,3,1,0,47000.0,1'),
+    ("a.csv", 5, "4,70000004,Ombrel,702,Belmora,Male,51,4,0.0,2,0,0,38000.25"),
+    ("a.csv", 6, "5,70000005,Lunde,640,Caldera,Male,forty,2,300.5,1,1,1,29000.1,0"),
+    ("a.csv", 7, '6,70000006,"Pell,655,Caldera,Male,33,9,700.75,2,1,0,88000.5,1'),
     ("b.csv", 1, "   "),
-    ("b.csv", 2, "7,15592531,Bartlett,822,France,Male,50,7,0.0,2,1,1,10062.8,2"),
+    ("b.csv", 2, "7,70000007,Rask,777,Ardenia,Male,62,5,0.0,2,1,1,15000.8,2"),
+    ("b.csv", 3, ",70000008,Fenn,590,Belmora,Female,45,8,10.5,1,1,0,21000.0,0"),
 ]
 
 
@@ -34,20 +35,29 @@ def test_customer_lines_quarantine(spark):
     got = {(r["file_name"], r["line_no"]): r for r in delimited.parse_customer_lines(lines).collect()}
     assert ("a.csv", 1) not in got and ("b.csv", 1) not in got
     assert got[("a.csv", 2)]["status"] == "ok" and got[("a.csv", 2)]["balance"] == 0.0
-    assert got[("a.csv", 3)]["surname"] == "Hill, Jr" and got[("a.csv", 3)]["exited"] == 0
-    assert got[("a.csv", 4)]["surname"] == 'O"Neil' and got[("a.csv", 4)]["age"] is None
+    assert got[("a.csv", 3)]["surname"] == "Tarn, Elder" and got[("a.csv", 3)]["exited"] == 0
+    assert got[("a.csv", 4)]["surname"] == 'Vo"ss' and got[("a.csv", 4)]["age"] is None
     bad = {k for k, r in got.items() if r["status"] == "bad"}
     assert bad == {("a.csv", 5), ("a.csv", 6), ("a.csv", 7), ("b.csv", 2)}
     assert all(got[k]["customer_id"] is None for k in bad)
+    assert got[("b.csv", 3)]["customer_id"] == 70000008
+
+
+def test_empty_first_field_and_one_carriage_return(spark):
+    df = spark.createDataFrame([("\t1",), ("\t\t1",), ("a\r\r",)], "line string")
+    ok, fields = delimited.split_fields(delimited.strip_line(F.col("line")), "\t")
+    assert [(r["ok"], r["f"]) for r in df.select(ok.alias("ok"), fields.alias("f")).collect()] == [
+        (True, ["", "1"]), (True, ["", "", "1"]), (True, ["a\r"])
+    ]
 
 
 def test_review_lines(spark):
     # Made-up review lines for the test.
-    rows = [("r.tsv", 1, "review\tliked"), ("r.tsv", 2, "Wow... Loved this place.\t1"),
+    rows = [("r.tsv", 1, "review\tliked"), ("r.tsv", 2, "Warm bread, again.\t1"),
             ("r.tsv", 3, '"Tab\tinside"\t0'), ("r.tsv", 4, "no label here"), ("r.tsv", 5, "x\t7")]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     got = {r["line_no"]: r for r in delimited.parse_review_lines(lines).collect()}
-    assert got[2]["review"] == "Wow... Loved this place." and got[2]["liked"] == 1
+    assert got[2]["review"] == "Warm bread, again." and got[2]["liked"] == 1
     assert got[3]["review"] == "Tab\tinside" and got[3]["liked"] == 0
     assert got[4]["status"] == "bad" and got[5]["status"] == "bad"
 

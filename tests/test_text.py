@@ -9,13 +9,13 @@ from statlane.operators import text
 
 # Made-up reviews for the test, with the awkward cases of real input.
 REVIEWS = [
-    (1, "Wow... Loved this place!"),
-    (2, "Crust is not good.\tNot tasty and the texture was just nasty."),
+    (1, "Oh... Warm bread, again!"),
+    (2, "Soup is too cold.\tNot salty and the noodles were plainly soggy."),
     (3, None),
     (4, "   \n"),
-    (5, "The selection on the menu was great and so were the prices 10/10 \U0001F600"),
-    (6, "I wasn't IMPRESSED. Café food, loved loved loved"),
-    (7, "Stopped by during the late May bank holiday off Rick Steve recommendation and loved it."),
+    (5, "The lamps in the hall are dim and so is the menu 9/10 \U0001F600"),
+    (6, "I wasn't PLEASED. Café soup, hot hot hot"),
+    (7, "Walked over during an early June street fair on a neighbour's tip and stayed."),
 ]
 STOP = ["the", "and", "was", "is", "so", "on", "i", "this", "by", "it", "off", "were", "t"]
 
@@ -34,7 +34,7 @@ def test_clean_and_tokenize(spark):
 def test_stop_words_keep_order_and_repeats(spark):
     df = spark.createDataFrame(REVIEWS, "review_id long, review string")
     got = {r["review_id"]: r["tokens"] for r in text.filtered_tokens(df, STOP).collect()}
-    assert got[6] == ["wasn", "impressed", "caf", "food", "loved", "loved", "loved"]
+    assert got[6] == ["wasn", "pleased", "caf", "soup", "hot", "hot", "hot"]
     assert got[3] == [] and got[4] == []
 
 
