@@ -132,6 +132,29 @@ def _searcher(percent: int):
     return run
 
 
+def search_routes(members: DataFrame) -> DataFrame:
+    """Deal candidate groups (``node, component, n_shingles``) to searches of bounded size.
+
+    Returns ``node, route``.  A group of more than ``BLOCK`` shingles is cut
+    into blocks, and any two of its blocks share a route.
+    """
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        members.join(blocks, "component")
+        .select("node", "component", block.alias("block"), other.alias("other"))
+        .select("node", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("route"))
+    )
+
+
+def found_links(routed: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the texts (``id, text, route``) that share a route."""
+    kind = routed.schema["id"].dataType.simpleString()
+    dealt = routed.select("id", "text", "route").repartition("route").sortWithinPartitions("route")
+    return dealt.mapInArrow(_searcher(percent), f"a {kind}, b {kind}")
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """Group documents whose five-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -165,22 +188,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = components(keys.join(meeting.drop("last"), ["band", "key"]).select("head", "first"), "head", "first")
 
     members = near.union(near.select("component", "component").distinct())
-    weight = members.join(classes.select(F.col("head").alias("node"), "n_shingles"), "node")
-    blocks = weight.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    routed = (
-        members.join(blocks, "component")
-        .select("node", "component", block.alias("block"), other.alias("other"))
-        .select("node", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("route"))
-    )
-    links = (
-        docs.join(routed, docs["id"] == routed["node"])
-        .select("id", "text", "route")
-        .repartition("route")
-        .sortWithinPartitions("route")
-        .mapInArrow(_searcher(percent), f"a {kind}, b {kind}")
-    )
+    weighted = members.join(classes.select(F.col("head").alias("node"), "n_shingles"), "node")
+    routed = search_routes(weighted)
+    links = found_links(docs.join(routed, docs["id"] == routed["node"]).select("id", "text", "route"), percent)
     linked = components(links.union(copies), "a", "b")
     return sketches.join(linked, sketches["id"] == linked["node"], "left").select(
         sketches["id"].alias(id_col), "n_shingles", F.coalesce("component", sketches["id"]).alias("component_id")

@@ -1,38 +1,34 @@
 """Find paragraphs that are nearly the same across a corpus, and drop all but one of each group.
 
 Paragraphs (lines of at least ``LEAST`` words) that agree in a MinHash band
-meet.  Each then has its exact Jaccard similarity over five-word shingles
-taken with the first of those it meets, and pairs at the threshold or above
-are joined to components.  The first paragraph of a component stays.
+are candidates.  Those that candidates join are searched for pairs whose exact
+Jaccard similarity over five-word shingles reaches the threshold, and such
+pairs are joined to components.  The first paragraph of a component stays.
 
-With three rows a band and 40 bands, paragraphs at the threshold of 0.8 miss
-each other in all bands with a probability below 1e-12.
+With four rows a band and 40 bands, paragraphs at the threshold of 0.8 miss
+each other in all bands with a probability below 1e-9.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlane.llm.bytetext import slices
 from statlane.llm.graph import components
-from statlane.llm.jaccard_join import search
+from statlane.llm.jaccard_join import found_links, search_routes
 from statlane.llm.shingles import band_keys, shingle_hashes
 from statlane.llm.storage import stored
 from statlane.session import read_table
 
-BANDS, ROWS = 40, 3
+BANDS, ROWS = 40, 4
 
 #: Words of a paragraph that is compared.
 LEAST = 20
 
-#: Shingles in one comparison of neighbours.
-BLOCK = 1_000_000
-
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -40,39 +36,11 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, at = shingle_hashes(data, offsets)
             keys = band_keys(hashes, at, BANDS, ROWS)  # no paragraph is without words
             yield pa.record_batch({
-                "paragraph": batch.column(0)[start:stop],
+                "node": batch.column(0)[start:stop],
                 "bands": pa.FixedSizeListArray.from_arrays(keys.ravel(), BANDS).cast(pa.list_(pa.int64())),
             })
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the paragraphs of each candidate group by exact similarity."""
-    names: list[str] = []
-    sets: list[np.ndarray] = []
-    last, held = None, 0
-
-    def found() -> pa.RecordBatch:
-        links = search(sets, 80)
-        return pa.record_batch({
-            "a": pa.array([names[x] for x, _ in links], pa.string()), "b": pa.array([names[y] for _, y in links], pa.string())
-        })
-
-    for batch in batches:
-        for start, stop, data, offsets in slices(batch.column(1)):
-            hashes, at = shingle_hashes(data, offsets)
-            groups = batch.column(2)[start:stop].to_pylist()
-            for k, (name, group) in enumerate(zip(batch.column(0)[start:stop].to_pylist(), groups)):
-                if group != last and held >= BLOCK:
-                    yield found()
-                    names, sets, held = [], [], 0
-                last = group
-                names.append(name)
-                sets.append(np.unique(hashes[at[k] : at[k + 1]]))
-                held += len(sets[-1])
-    if names:
-        yield found()
-
-
 def paragraph_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All compared paragraphs: ``id, line`` (from 0), ``words, paragraph`` (key of its text) and ``component``.
 
@@ -86,19 +54,19 @@ def paragraph_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     words = F.size(F.filter(F.split("text", r"[ \t\x0B\f\r]+"), lambda w: w != ""))
     lines = lines.withColumn("words", words).where(F.col("words") >= LEAST).withColumn("paragraph", F.md5("text"))
-    texts = stored(lines.groupBy("paragraph").agg(F.first("text").alias("text")), "paragraphs")
-    bands = stored(texts.mapInArrow(_bands, "paragraph string, bands array<bigint>"), "paragraph-bands")
-    keys = bands.select("paragraph", F.posexplode("bands").alias("band", "key"))
-    meeting = keys.groupBy("band", "key").agg(F.min("paragraph").alias("first"), F.count("*").alias("n")).where("n > 1")
-    near = components(keys.join(meeting.drop("n"), ["band", "key"]).select("paragraph", "first"), "paragraph", "first")
-    members = near.union(near.select("component", "component").distinct())
-    links = (
-        texts.join(members, texts["paragraph"] == members["node"])
-        .select("paragraph", "text", "component")
-        .repartition("component")
-        .sortWithinPartitions("component")
-        .mapInArrow(_compare, "a string, b string")
+    # The search for candidates names texts by short hashes; two texts with one name are just candidates.
+    texts = stored(
+        lines.groupBy("paragraph").agg(F.first("text").alias("text"), F.first("words").alias("n_shingles"))
+        .withColumn("node", F.xxhash64("text")),
+        "paragraphs",
     )
+    bands = stored(texts.select("node", "text").mapInArrow(_bands, "node bigint, bands array<bigint>"), "paragraph-bands")
+    keys = bands.select("node", F.explode("bands").alias("key"))
+    meeting = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    near = components(keys.join(meeting.drop("last"), "key").select("node", "first"), "node", "first")
+    members = near.union(near.select("component", "component").distinct())
+    routed = search_routes(members.join(texts.select("node", "n_shingles"), "node")).distinct()
+    links = found_links(texts.join(routed, "node").select(F.col("paragraph").alias("id"), "text", "route"), 80)
     linked = components(links, "a", "b")
     linked = linked.union(linked.select("component", "component").distinct())
     return lines.drop("text").join(linked, lines["paragraph"] == linked["node"], "left").drop("node")

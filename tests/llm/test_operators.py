@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -60,3 +61,29 @@ def test_packing_keeps_every_row(docs):
 def test_near_paragraphs(docs):
     found = {(r["id"], r["component"] is not None) for r in paragraph_dedup.paragraph_groups(docs).collect()}
     assert found == {(1, True), (2, True), (7, True), (3, False), (None, False)}
+
+
+def test_near_paragraphs_match_all_pairs(spark, monkeypatch):
+    """Groups that are cut into many blocks still hold every link that comparing all pairs finds."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 300)
+    rng = random.Random(5)
+    bases = [[f"w{rng.randrange(400)}" for _ in range(60)] for _ in range(6)]
+    lines = []
+    for k in range(90):
+        words = list(bases[k % 6])
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(60)] = f"x{rng.randrange(9)}"
+        lines.append(" ".join(words))
+    sets = [{tuple(line.split()[i : i + 5]) for i in range(56)} for line in lines]
+    group = list(range(90))
+    for a in range(90):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, new = group[a], group[b]
+                group = [new if g == old else g for g in group]
+    table = spark.createDataFrame([(k, "\n".join(lines[3 * k : 3 * k + 3])) for k in range(30)], "doc_id long, text string")
+    named = {3 * r["id"] + r["line"]: r["component"] for r in paragraph_dedup.paragraph_groups(table).collect()}
+    alone = {k for k in range(90) if group.count(group[k]) == 1 and lines.count(lines[k]) == 1}
+    assert {k for k, name in named.items() if name is None} == alone
+    pairs = {(group[k], named[k]) for k in set(range(90)) - alone}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
