@@ -5,8 +5,8 @@ are candidates.  Those that candidates join are searched for pairs whose exact
 Jaccard similarity over five-word shingles reaches the threshold, and such
 pairs are joined to components.  The first paragraph of a component stays.
 
-With four rows a band and 40 bands, paragraphs at the threshold of 0.8 miss
-each other in all bands with a probability below 1e-9.
+With three rows a band and 24 bands, paragraphs at the threshold of 0.8 miss
+each other in all bands with a probability below 1e-7.
 """
 
 from __future__ import annotations
@@ -24,21 +24,21 @@ from statlane.llm.shingles import band_keys, shingle_hashes
 from statlane.llm.storage import stored
 from statlane.session import read_table
 
-BANDS, ROWS = 40, 4
+BANDS, ROWS = 24, 3
 
 #: Words of a paragraph that is compared.
 LEAST = 20
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the text, by its band keys."""
     for batch in batches:
-        for start, stop, data, offsets in slices(batch.column(1)):
+        for start, stop, data, offsets in slices(batch.column(batch.num_columns - 1)):
             hashes, at = shingle_hashes(data, offsets)
             keys = band_keys(hashes, at, BANDS, ROWS)  # no paragraph is without words
-            yield pa.record_batch({
-                "node": batch.column(0)[start:stop],
-                "bands": pa.FixedSizeListArray.from_arrays(keys.ravel(), BANDS).cast(pa.list_(pa.int64())),
-            })
+            bands = pa.FixedSizeListArray.from_arrays(keys.ravel(), BANDS).cast(pa.list_(pa.int64()))
+            kept = batch.slice(start, stop - start).columns[:-1]
+            yield pa.RecordBatch.from_arrays([*kept, bands], [*batch.schema.names[:-1], "bands"])
 
 
 def paragraph_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -52,24 +52,33 @@ def paragraph_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     lines = docs.select(
         F.col(id_col).alias("id"), F.posexplode(F.split(F.coalesce(text_col, F.lit("")), "\n")).alias("line", "text")
     )
+    # Candidates go by short names; two texts that share one are just compared.
+    node = F.xxhash64("text").alias("node")
     words = F.size(F.filter(F.split("text", r"[ \t\x0B\f\r]+"), lambda w: w != ""))
-    lines = lines.withColumn("words", words).where(F.col("words") >= LEAST).withColumn("paragraph", F.md5("text"))
-    # The search for candidates names texts by short hashes; two texts with one name are just candidates.
-    texts = stored(
-        lines.groupBy("paragraph").agg(F.first("text").alias("text"), F.first("words").alias("n_shingles"))
-        .withColumn("node", F.xxhash64("text")),
-        "paragraphs",
+    compared = lines.withColumn("words", words).where(F.col("words") >= LEAST)
+    compared = compared.select("id", "line", "words", F.md5("text").alias("paragraph"), node, "text")
+    kind = compared.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, line int, words int, paragraph string, node bigint, bands array<bigint>"
+    paragraphs = stored(compared.mapInArrow(_with_bands, schema), "paragraph-bands")
+
+    # Few keys are shared, so their table is written first: Spark then knows its size when it plans the join.
+    keys = paragraphs.select("node", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    near = components(keys.join(stored(shared.drop("last"), "shared-bands"), "key").select("node", "first"), "node", "first")
+    members = stored(near.union(near.select("component", "component").distinct()), "candidates")
+    sizes = paragraphs.groupBy("node").agg(F.max("words").alias("n_shingles"))
+    routed = stored(search_routes(members.join(sizes, "node")), "routes")
+    texts = (
+        lines.select("text", node).join(members, "node", "left_semi")
+        .groupBy(F.md5("text").alias("id")).agg(F.first("text").alias("text"), F.first("node").alias("node"))
     )
-    bands = stored(texts.select("node", "text").mapInArrow(_bands, "node bigint, bands array<bigint>"), "paragraph-bands")
-    keys = bands.select("node", F.explode("bands").alias("key"))
-    meeting = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    near = components(keys.join(meeting.drop("last"), "key").select("node", "first"), "node", "first")
-    members = near.union(near.select("component", "component").distinct())
-    routed = search_routes(members.join(texts.select("node", "n_shingles"), "node")).distinct()
-    links = found_links(texts.join(routed, "node").select(F.col("paragraph").alias("id"), "text", "route"), 80)
-    linked = components(links, "a", "b")
+    linked = components(found_links(texts.join(routed, "node"), 80), "a", "b")
     linked = linked.union(linked.select("component", "component").distinct())
-    return lines.drop("text").join(linked, lines["paragraph"] == linked["node"], "left").drop("node")
+    return (
+        paragraphs.drop("node", "bands")
+        .join(linked.withColumnRenamed("node", "paragraph"), "paragraph", "left")
+        .select("id", "line", "words", "paragraph", "component")
+    )
 
 
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
