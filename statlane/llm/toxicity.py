@@ -123,8 +123,8 @@ def fit_severity(examples: DataFrame, grade_col: str, id_col: str = "doc_id", te
     )
     kept = [row[0] for row in seen.orderBy(gain.desc(), "name").limit(FEATURES).collect()]
     numbers = named.sparkSession.createDataFrame(list(enumerate(kept)), "place int, name string")
-    held = pairs.join(F.broadcast(numbers), "name").select("example", "place").toPandas()
-    grades = named.select("example", "grade").dropDuplicates(["example"]).toPandas().sort_values("example")
+    held = pairs.join(F.broadcast(numbers), "name").select("example", "place").toArrow()
+    grades = named.select("example", "grade").dropDuplicates(["example"]).toArrow().sort_by("example")
     rows = np.searchsorted(grades["example"].to_numpy(), held["example"].to_numpy())
     weights, thresholds = fit_ordinal(rows, held["place"].to_numpy(), grades["grade"].to_numpy(), max(len(kept), 1))
     return OrdinalModel({name: float(w) for name, w in zip(kept, weights) if abs(w) > 1e-6}, thresholds)
