@@ -18,7 +18,7 @@ from statlane.operators import features as feat
 from statlane.operators import metrics
 from statlane.session import output_dir
 from statlane.sources.customers import current_customers
-from statlane.sources.versioned import read_text, write_table, write_text
+from statlane.sources.versioned import latest_version, read_text, write_table, write_text
 
 LAYERS_HIDDEN = [6, 6, 1]
 NUMERIC_AFTER_GENDER = ["age", "tenure", "balance", "num_products", "has_card", "is_active", "estimated_salary"]
@@ -127,7 +127,7 @@ def _fitted(spark, source_dir, seed, epochs):
     scaled, enc, base = _scaled(spark, source_dir, seed)
     layers = [enc.width] + LAYERS_HIDDEN
     # Saved epochs belong to the rows they were trained on; other rows start a new fit.
-    rows = spark.read.parquet(f"{base}/split").where(F.col("split") == "train")
+    rows = latest_version(spark, f"{base}/split").where(F.col("split") == "train")
     n, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64("customer_id", "features", "label"))).first()
     params = network.fit(
         scaled.where(F.col("split") == "train"), "customer_id", "scaled", "label", layers,

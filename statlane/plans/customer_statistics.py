@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from statlane.operators import inference
 from statlane.session import output_dir
 from statlane.sources import samples
 from statlane.sources.customers import current_customers, load_customers
-from statlane.sources.versioned import write_table
+from statlane.sources.versioned import latest_version_path, write_table
 
 
 def age_cumulative_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,6 +36,15 @@ def age_kde(spark: SparkSession, source_dir: str) -> DataFrame:
     return dist.gaussian_kde(dist.observed(load_customers(spark, source_dir), "age"), 200)
 
 
+def distribution_densities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Density curves of credit score and of the three default samples, to compare their shapes."""
+    series = {"credit_score": dist.observed(load_customers(spark, source_dir), "credit_score")}
+    for name, sample in (("exponential", sample_exponential), ("normal", sample_normal), ("uniform", sample_uniform)):
+        series[name] = dist.observed(sample(spark, source_dir), "value")
+    curves = [dist.gaussian_kde(values, 200).select(F.lit(name).alias("series"), "*") for name, values in series.items()]
+    return reduce(DataFrame.unionByName, curves)
+
+
 def salary_by_age_ci(spark: SparkSession, source_dir: str, replicates: int = 1000, seed: int = 7) -> DataFrame:
     df = load_customers(spark, source_dir)
     rows = df.where(
@@ -86,20 +97,40 @@ def salary_age_r2(spark: SparkSession, source_dir: str) -> DataFrame:
     return _in_sample_errors(spark, source_dir).select("n", "r2")
 
 
-def salary_age_holdout_regression(spark: SparkSession, source_dir: str, seed: int = 1) -> DataFrame:
-    """How well does age predict salary? Fit on a seeded 70% of current customers, score the rest.
-
-    The split is written out first and everything after it reads the
-    stored split, so the reported numbers are fixed given that table.
-    """
+def _salary_age_split(spark, source_dir, seed):
+    """Current customers with age ``x`` and salary ``y``, split 70/30 and stored."""
     cur = current_customers(spark, source_dir)
     usable = cur.where(
         F.col("age").isNotNull() & F.col("estimated_salary").isNotNull() & ~F.isnan("estimated_salary")
     ).select("customer_id", F.col("age").cast("double").alias("x"), F.col("estimated_salary").alias("y"))
-    split = write_table(
+    return write_table(
         train_test_split(usable, "customer_id", seed, 0.3),
         output_dir(spark, source_dir, "salary_age_holdout", f"split_seed{seed}"),
     )
+
+
+def salary_age_holdout_predictions(spark: SparkSession, source_dir: str, seed: int = 1) -> DataFrame:
+    """Salary that the line fitted on the training customers predicts for each holdout customer.
+
+    Training customers are listed without a prediction, so the table also documents the split.
+    """
+    split = _salary_age_split(spark, source_dir, seed)
+    fit = inference.ols_fit(split.where(F.col("split") == "train")).select("slope", "intercept")
+    predicted = F.when(F.col("split") == "test", F.col("intercept") + F.col("slope") * F.col("x"))
+    # ``fit`` is a single row.
+    return split.join(F.broadcast(fit), how="inner").select(
+        "customer_id", "split", F.col("x").cast("int").alias("age"), F.col("y").alias("estimated_salary"),
+        predicted.alias("predicted_salary"),
+    )
+
+
+def salary_age_holdout_regression(spark: SparkSession, source_dir: str, seed: int = 1) -> DataFrame:
+    """How well does age predict salary? Fit on a seeded 70% of current customers, score the rest.
+
+    The split is written out first and everything after it reads the
+    stored split, so the reported numbers are fixed given that table.
+    """
+    split = _salary_age_split(spark, source_dir, seed)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     fit = inference.ols_fit(train)
@@ -206,6 +237,6 @@ def customer_statistics_run(spark: SparkSession, source_dir: str, seed: int = 1)
     for name, job in steps:
         path = f"{base}/{name}"
         stored = write_table(job(spark, source_dir), path)
-        manifest.append((name, path, stored.count()))
+        manifest.append((name, latest_version_path(spark, path), stored.count()))
     # One row per step of the fixed list above.
     return spark.createDataFrame(manifest, "step string, path string, rows bigint")

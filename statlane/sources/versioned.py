@@ -62,9 +62,11 @@ def write_version(spark: SparkSession, table_dir: str, df: DataFrame) -> DataFra
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the stored copy."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as the newest version below ``path`` and return the stored copy.
+
+    Earlier versions stay, so results that still read them remain valid.
+    """
+    return write_version(df.sparkSession, path, df)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

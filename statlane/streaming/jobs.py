@@ -24,7 +24,7 @@ from statlane.operators import text
 from statlane.session import output_dir, read_table
 from statlane.sources.customers import CUSTOMER_COLUMNS, latest_per_key
 from statlane.sources.reviews import REVIEW_COLUMNS
-from statlane.sources.versioned import list_names, path_exists, read_text, write_text
+from statlane.sources.versioned import latest_version, list_names, path_exists, read_text, write_text, write_version
 
 _MARK = "_COMMITTED"
 
@@ -154,17 +154,23 @@ def review_stream_term_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def review_stream_nb_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score arriving reviews once each with the naive Bayes model fitted in batch beforehand."""
+    """Score arriving reviews once each with the naive Bayes model fitted in batch beforehand.
+
+    The first start fits and stores the model; later starts load it, so that
+    all reviews are scored alike however often the job is restarted.
+    """
     from statlane.plans.review_models import NB_ALPHA
     from statlane.plans.review_text import build_features
 
     base = output_dir(spark, source_dir, "review_stream_nb_scoring")
-    f = build_features(spark, source_dir, store=True)
-    labelled = f.reviews.where(F.col("liked").isNotNull()).select("review_id", "liked")
-    priors, loglik = naive_bayes.fit(f.counts, labelled, f.vocabulary, NB_ALPHA)
-    priors = _stored(priors, f"{base}/model/priors")
-    loglik = _stored(loglik, f"{base}/model/log_likelihoods")
-    vocabulary = f.vocabulary
+    parts = ["vocabulary", "priors", "log_likelihoods"]
+    model = [latest_version(spark, f"{base}/model/{part}") for part in parts]
+    if model[-1] is None:  # written last, so the others are complete when it is there
+        f = build_features(spark, source_dir, store=True)
+        labelled = f.reviews.where(F.col("liked").isNotNull()).select("review_id", "liked")
+        fitted = [f.vocabulary, *naive_bayes.fit(f.counts, labelled, f.vocabulary, NB_ALPHA)]
+        model = [write_version(spark, f"{base}/model/{part}", table) for part, table in zip(parts, fitted)]
+    vocabulary, priors, loglik = model
     words = text.load_stop_words(read_table(spark, source_dir, "stop_words"))
     table = BatchTable(spark, f"{base}/table")
     ddl = "review_id bigint, predicted int, prob_liked double"
@@ -182,11 +188,6 @@ def review_stream_nb_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read(ddl)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def customer_stream_churn_scoring(spark: SparkSession, source_dir: str, seed: int = 1, epochs: int = 100) -> DataFrame:
     """Score arriving customer extracts with the fitted churn model; keep each customer's latest score."""
     from statlane.plans import churn
@@ -195,7 +196,7 @@ def customer_stream_churn_scoring(spark: SparkSession, source_dir: str, seed: in
     model_dir = output_dir(spark, source_dir, "churn", f"seed{seed}")
     enc = churn.load_encoding(spark, source_dir, seed)
     scaler = json.loads(read_text(spark, f"{model_dir}/scaler.json"))
-    weight_rows = spark.read.parquet(f"{model_dir}/weights_e{epochs}").collect()
+    weight_rows = latest_version(spark, f"{model_dir}/weights_e{epochs}").collect()
     params = network.params_from_table(weight_rows, [enc.width] + churn.LAYERS_HIDDEN)
 
     base = output_dir(spark, source_dir, "customer_stream_churn_scoring")
