@@ -1,10 +1,16 @@
-"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Whole texts that have to move between tasks can travel compressed, each on its own.
+"""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statlane.session import work_root
 
@@ -26,3 +32,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(spark, name)
     df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def compressed(text: str | Column) -> Column:
+    """A text as Zstandard bytes, less than half as long as prose; a null stays null."""
+
+    @F.pandas_udf("binary")
+    def run(texts: pd.Series) -> pd.Series:
+        codec = zstandard.ZstdCompressor(level=3)
+        return texts.map(lambda text: codec.compress(text.encode()), na_action="ignore")
+
+    return run(text)
+
+
+def expanded(data: str | Column) -> Column:
+    """The text that :func:`compressed` was given."""
+
+    @F.pandas_udf("string")
+    def run(packed: pd.Series) -> pd.Series:
+        codec = zstandard.ZstdDecompressor()
+        return packed.map(lambda data: codec.decompress(data).decode(), na_action="ignore")
+
+    return run(data)

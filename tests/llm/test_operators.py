@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from statlane.llm import chat, decontaminate, jaccard_join, packing, paragraph_dedup, suffix_dedup
+from statlane.llm import chat, decontaminate, jaccard_join, packing, paragraph_dedup, storage, suffix_dedup
 
 LONG = " ".join(f"word{k}" for k in range(200))
 OTHER = " ".join(f"term{k}" for k in range(200))
@@ -20,6 +20,11 @@ def docs(spark):
     return spark.createDataFrame([(a, b, "x", 0) for a, b in rows], "doc_id long, text string, node string, component int")
 
 
+def test_compressed_texts_come_back(docs):
+    odd = docs.select("text").union(docs.sparkSession.createDataFrame([("na\u00efve \U0001f600\x00",)], "text string"))
+    assert odd.where(~storage.expanded(storage.compressed("text")).eqNullSafe(odd["text"])).count() == 0
+
+
 def test_near_duplicates(docs):
     found = {(r["doc_id"], r["component_id"]) for r in jaccard_join.link_documents(docs).collect()}
     assert found == {(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6), (7, 1), (None, None), (8, 8)}
