@@ -39,24 +39,42 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     return _pearson_row(complete_pairs(df, x, y), "r")
 
 
-def mid_ranks(values: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column`` with their average 1-based rank (ties averaged)."""
-    counts = values.groupBy(F.lit(0).alias("_g"), F.col(column).alias("value")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    ranked = rank_value_counts(counts, "_g", "value", "rows")
+def mid_ranks(counts: DataFrame, column: str) -> DataFrame:
+    """Distinct values of ``column`` with their average 1-based rank (ties averaged).
+
+    ``counts`` says in ``rows`` how many rows each of its entries stands for.
+    """
+    totals = counts.groupBy(F.lit(0).alias("_g"), F.col(column).alias("value")).agg(F.sum("rows").alias("rows"))
+    ranked = rank_value_counts(totals, "_g", "value", "rows")
     return ranked.select(
         "value", (F.col("rows_before") + (F.col("rows") + 1) / 2.0).alias("rank")
     )
 
 
 def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
-    """(n, rho, p_value): Pearson correlation of the mid-ranks of complete pairs."""
-    pairs = complete_pairs(df, x, y)
-    rx = mid_ranks(pairs, "x").withColumnRenamed("value", "x").withColumnRenamed("rank", "rx")
-    ry = mid_ranks(pairs, "y").withColumnRenamed("value", "y").withColumnRenamed("rank", "ry")
-    ranked = pairs.join(rx, "x").join(ry, "y").select(F.col("rx").alias("x"), F.col("ry").alias("y"))
-    return _pearson_row(ranked, "rho")
+    """(n, rho, p_value): Pearson correlation of the mid-ranks of complete pairs.
+
+    Rows are reduced to distinct pairs and their counts first, so the joins
+    with the ranks never move the rows of a frequent value.
+    """
+    counts = complete_pairs(df, x, y).groupBy("x", "y").agg(F.count(F.lit(1)).alias("rows"))
+    rx = mid_ranks(counts, "x").withColumnRenamed("value", "x").withColumnRenamed("rank", "rx")
+    ry = mid_ranks(counts, "y").withColumnRenamed("value", "y").withColumnRenamed("rank", "ry")
+    ranked = counts.join(rx, "x").join(ry, "y")
+    # The mean of all mid-ranks is (n + 1) / 2; ranks are centred on it, so the sums stay precise.
+    centre = counts.agg(((F.sum("rows") + 1) / 2).alias("mid"))
+    dx, dy = F.col("rx") - F.col("mid"), F.col("ry") - F.col("mid")
+    # ``centre`` is a single row.
+    sums = ranked.join(F.broadcast(centre), how="inner").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("n"),
+        F.sum(F.col("rows") * dx * dy).alias("_xy"),
+        F.sum(F.col("rows") * dx * dx).alias("_xx"),
+        F.sum(F.col("rows") * dy * dy).alias("_yy"),
+    )
+    ok = (F.col("n") >= 3) & (F.col("_xx") > 0) & (F.col("_yy") > 0)
+    rho = F.col("_xy") / (F.sqrt("_xx") * F.sqrt("_yy"))
+    bounded = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), rho)))
+    return sums.select("n", bounded.alias("rho")).select("n", "rho", correlation_p(F.col("rho"), F.col("n")).alias("p_value"))
 
 
 def chisquare_rows(df: DataFrame, observed: str, expected: str) -> DataFrame:

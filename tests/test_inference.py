@@ -43,6 +43,20 @@ def test_spearman_averages_ties(pairs):
     assert got["rho"] == pytest.approx(np.corrcoef(rx, ry)[0, 1])
 
 
+def test_spearman_counts_repeated_pairs(spark):
+    rows = [(1, 5), (1, 5), (1, 5), (2, 5), (2, 1), (3, 7), (3, 7), (4, None), (None, 2)]
+    got = inference.spearman(spark.createDataFrame(rows, "x int, y int"), "x", "y").first()
+    pdf = pd.DataFrame(rows, columns=["x", "y"]).dropna()
+    assert got["n"] == 7
+    assert got["rho"] == pytest.approx(np.corrcoef(pdf.x.rank(), pdf.y.rank())[0, 1])
+
+
+def test_spearman_without_spread_is_null(spark):
+    for rows in ([], [(1, 2)], [(1, 2), (1, 3), (1, 4)]):
+        got = inference.spearman(spark.createDataFrame(rows, "x int, y int"), "x", "y").first()
+        assert (got["n"], got["rho"], got["p_value"]) == (len(rows), None, None)
+
+
 def test_chisquare_rows(spark):
     rows = [(5, 4), (7, 8), (2, 3), (None, 4), (3, 0)]
     df = spark.createDataFrame(rows, "o int, e int")
