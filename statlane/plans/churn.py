@@ -171,8 +171,3 @@ def churn_network_evaluation(spark: SparkSession, source_dir: str, seed: int = 1
         ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
         ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1"),
     )
-
-
-def load_encoding(spark: SparkSession, source_dir: str, seed: int = 1) -> ChurnEncoding:
-    base = output_dir(spark, source_dir, "churn", f"seed{seed}")
-    return ChurnEncoding.from_json(read_text(spark, f"{base}/encoding.json"))

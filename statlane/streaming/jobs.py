@@ -189,27 +189,38 @@ def review_stream_nb_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_stream_churn_scoring(spark: SparkSession, source_dir: str, seed: int = 1, epochs: int = 100) -> DataFrame:
-    """Score arriving customer extracts with the fitted churn model; keep each customer's latest score."""
-    from statlane.plans import churn
+    """Score arriving customer extracts with the fitted churn model; keep each customer's latest score.
 
-    churn.churn_network_fit(spark, source_dir, seed, epochs)
-    model_dir = output_dir(spark, source_dir, "churn", f"seed{seed}")
-    enc = churn.load_encoding(spark, source_dir, seed)
-    scaler = json.loads(read_text(spark, f"{model_dir}/scaler.json"))
-    weight_rows = latest_version(spark, f"{model_dir}/weights_e{epochs}").collect()
-    params = network.params_from_table(weight_rows, [enc.width] + churn.LAYERS_HIDDEN)
+    The first start stores the encoding, scaler and weights; later starts load
+    them, whatever ``seed`` and ``epochs`` say, so that all extracts are scored
+    alike.  Complete rows with a country or gender that the model does not know
+    are kept in the table's ``unscored`` part.
+    """
+    from statlane.plans import churn
 
     base = output_dir(spark, source_dir, "customer_stream_churn_scoring")
+    weights = latest_version(spark, f"{base}/model/weights")
+    settings = latest_version(spark, f"{base}/model/settings")
+    if settings is None:  # written last, so the weights are complete when it is there
+        weights = write_version(spark, f"{base}/model/weights", churn.churn_network_fit(spark, source_dir, seed, epochs))
+        fitted = output_dir(spark, source_dir, "churn", f"seed{seed}")
+        texts = tuple(read_text(spark, f"{fitted}/{name}.json") for name in ("encoding", "scaler"))
+        settings = write_version(
+            spark, f"{base}/model/settings", spark.createDataFrame([texts], "encoding string, scaler string")
+        )
+    encoding, scaling = settings.first()
+    enc, scaler = churn.ChurnEncoding.from_json(encoding), json.loads(scaling)
+    params = network.params_from_table(weights.collect(), [enc.width] + churn.LAYERS_HIDDEN)
+
     table = BatchTable(spark, f"{base}/table")
     ddl = "customer_id bigint, extracted_at timestamp_ntz, probability double, predicted int"
     stream = stream_table(spark, source_dir, "bank_customers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        usable = batch.where(~feat.missing_any(batch, churn.FEATURE_SOURCE)).where(
-            feat.normalised("geography").isin(*enc.geography) & feat.normalised("gender").isin(*enc.gender)
-        )
+        complete = batch.where(~feat.missing_any(batch, churn.FEATURE_SOURCE))
+        known = feat.normalised("geography").isin(*enc.geography) & feat.normalised("gender").isin(*enc.gender)
         feats = (
-            usable.dropDuplicates(["customer_id", "extracted_at"])
+            complete.where(known).dropDuplicates(["customer_id", "extracted_at"])
             .select("customer_id", "extracted_at", enc.features().alias("features"))
             .select("customer_id", "extracted_at", feat.scale_expr("features", scaler["mean"], scaler["std"]).alias("scaled"))
         )
@@ -217,7 +228,7 @@ def customer_stream_churn_scoring(spark: SparkSession, source_dir: str, seed: in
             "customer_id", "extracted_at", "probability", (F.col("probability") > 0.5).cast("int").alias("predicted")
         )
         current = table.latest(ddl, before=batch_id)
-        table.write(batch_id, {"data": latest_per_key(current.unionByName(scored))})
+        table.write(batch_id, {"data": latest_per_key(current.unionByName(scored)), "unscored": complete.where(~known)})
 
     _run(stream, handle, f"{base}/checkpoint")
     return table.latest(ddl)

@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 
 from statlane.plans import customer_statistics
+from statlane.session import output_dir
 from statlane.sources.versioned import write_table
 from statlane.streaming import jobs
 
@@ -40,6 +41,23 @@ def test_restarted_stream_keeps_its_model(spark, data_root, tmp_path):
     assert all(after[key] == pytest.approx(before[-key], abs=1e-9) for key in new)
 
 
+def test_restarted_churn_stream_keeps_its_model_and_unknown_levels(spark, data_root, tmp_path):
+    folder = tmp_path / "bank_customers.parquet"
+    folder.mkdir()
+    shutil.copy(os.path.join(data_root, "sf0.001", folder.name), folder / "a.parquet")
+    before = {r["customer_id"]: r["probability"] for r in jobs.customer_stream_churn_scoring(spark, str(tmp_path), epochs=1).collect()}
+    customers = spark.read.parquet(str(folder))
+    # Made-up rows: copies under new keys with the opposite label, and one customer from an unknown country.
+    more = customers.withColumns({"customer_id": -customers["customer_id"], "exited": (1 - customers["exited"]).cast("int")})
+    usable = customers.dropna().where("NOT isnan(balance)").limit(1)
+    strange = usable.selectExpr(*("5L AS customer_id" if c == "customer_id" else "'Nowhere' AS geography" if c == "geography" else c for c in customers.columns))
+    more.unionByName(strange).write.mode("append").parquet(str(folder))
+    after = {r["customer_id"]: r["probability"] for r in jobs.customer_stream_churn_scoring(spark, str(tmp_path), epochs=1).collect()}
+    assert after == pytest.approx(before | {-key: p for key, p in before.items()}, abs=1e-12)
+    table = jobs.BatchTable(spark, output_dir(spark, str(tmp_path), "customer_stream_churn_scoring", "table"))
+    assert [r["customer_id"] for r in table.read("customer_id bigint", part="unscored").collect()] == [5]
+
+
 def test_holdout_predictions_follow_the_training_line(spark, data_root):
     rows = customer_statistics.salary_age_holdout_predictions(spark, os.path.join(data_root, "sf0.001")).collect()
     train = [(r["age"], r["estimated_salary"]) for r in rows if r["split"] == "train"]
