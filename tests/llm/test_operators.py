@@ -68,6 +68,21 @@ def test_near_paragraphs(docs):
     assert found == {(1, True), (2, True), (7, True), (3, False), (None, False)}
 
 
+def test_short_lines_are_paragraphs(spark):
+    """Lines of five words are compared alone, shorter ones together with their neighbours."""
+    texts = [
+        "one two three four five\n" + LONG + "\nRed\n\ngreen blue\nwhite black grey", "alone\nOne two three four  five\nalone",
+        OTHER + "\nRed\ngreen blue\nwhite black grey\n" + OTHER + " end\nalone", "one two three four six",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = paragraph_dedup.paragraph_groups(table).collect()
+    names = {(r["id"], *r["lines"]): r["component"] for r in rows}
+    assert set(names) == {(0, 0), (0, 1), (0, 2, 4, 5), (1, 1), (2, 0), (2, 1, 2, 3), (2, 4), (3, 0)}
+    assert names[0, 0] == names[1, 1] is not None and names[2, 0] == names[2, 4] is not None
+    assert names[3, 0] is None and names[0, 1] is None
+    assert len({r["component"] or r["paragraph"] for r in rows if len(r["lines"]) == 3}) == 1
+
+
 def test_near_paragraphs_match_all_pairs(spark, monkeypatch):
     """Groups that are cut into many blocks still hold every link that comparing all pairs finds."""
     monkeypatch.setattr(jaccard_join, "BLOCK", 300)
