@@ -27,12 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: that with the smallest id.
 
-    Documents without words or without an id belong to no group and stay.
+    Each row counts for itself, as ids may repeat or be missing; rows without
+    an id come last.  Documents without words belong to no group and stay.
     """
-    others = link_documents(docs).where("component_id < doc_id").select(F.col("doc_id").alias("__other")).distinct()
-    return docs.join(others, docs["doc_id"] == others["__other"], "left_anti")
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = stored(link_documents(rows, "__row").select("__row", "component_id"), "near-duplicate-groups")
+    members = rows.select("__row", "doc_id").join(groups, "__row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    first = members.groupBy("component_id").agg(F.min(order)["__row"].alias("__first"), F.count("*").alias("n"))
+    others = groups.join(first.where("n > 1"), "component_id").where("__row != __first").select("__row")
+    return rows.join(others, "__row", "left_anti").select(*(rows[c] for c in docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
