@@ -46,8 +46,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A character that a passage's edge cuts through goes too.
     """
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    left = repeats_removed(docs).select(F.col("text_key").alias("__key"), rest.alias("__rest"))
+    left = repeats_removed(docs, whole_characters=True).select(
+        F.col("text_key").alias("__key"), F.col("kept").cast("string").alias("__rest")
+    )
     joined = docs.join(left, text_key("text") == left["__key"], "left").where("__key IS NULL OR trim(__rest) != ''")
     text = F.when(F.col("__key").isNotNull(), F.col("__rest")).otherwise(docs["text"])
     changed = {"text": text}

@@ -282,24 +282,30 @@ def _merger(window: int):
     return merge
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the spans out of each text."""
-    for batch in batches:
-        data, offsets = packed(batch.column(1))
-        kept, removed, spans = [], [], []
-        for k, (starts, ends) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-            text = data[offsets[k] : offsets[k + 1]]
-            depth = np.zeros(len(text) + 1, np.int64)
-            np.add.at(depth, np.concatenate(starts).astype(np.int64), 1)
-            np.add.at(depth, np.concatenate(ends).astype(np.int64), -1)
-            gone = np.cumsum(depth[:-1]) > 0
-            kept.append(text[~gone].tobytes())
-            removed.append(int(gone.sum()))
-            spans.append(len(_runs(gone)[0]))
-        yield pa.record_batch({
-            "text_key": batch.column(0), "kept": pa.array(kept, pa.binary()),
-            "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
-        })
+def _cutter(whole_characters: bool):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take the spans out of each text."""
+        for batch in batches:
+            data, offsets = packed(batch.column(1))
+            kept, removed, spans = [], [], []
+            for k, (starts, ends) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+                text = data[offsets[k] : offsets[k + 1]]
+                depth = np.zeros(len(text) + 1, np.int64)
+                np.add.at(depth, np.concatenate(starts).astype(np.int64), 1)
+                np.add.at(depth, np.concatenate(ends).astype(np.int64), -1)
+                gone = np.cumsum(depth[:-1]) > 0
+                if whole_characters:
+                    character = np.cumsum((text & 0xC0) != 0x80)  # all but a character's first byte begin with bits 10
+                    gone = (np.bincount(character, gone) > 0)[character]
+                kept.append(text[~gone].tobytes())
+                removed.append(int(gone.sum()))
+                spans.append(len(_runs(gone)[0]))
+            yield pa.record_batch({
+                "text_key": batch.column(0), "kept": pa.array(kept, pa.binary()),
+                "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
+            })
+
+    return cut
 
 
 def text_key(column: str):
@@ -307,13 +313,17 @@ def text_key(column: str):
     return F.unhex(F.md5(F.coalesce(F.col(column), F.lit(""))))
 
 
-def repeats_removed(docs: DataFrame, text_col: str = "text", window: int = 400) -> DataFrame:
+def repeats_removed(
+    docs: DataFrame, text_col: str = "text", window: int = 400, whole_characters: bool = False
+) -> DataFrame:
     """What is left of each text of ``docs`` that holds repeated passages.
 
     Texts count as UTF-8 bytes, and matches never cross rows.  Returns one
     row per distinct text with a repeated passage: ``text_key`` (see
     ``text_key``), ``kept`` (the remaining bytes, which may begin or end
-    inside a character), ``n_removed`` and ``n_spans``.  A text that occurs in
+    inside a character), ``n_removed`` and ``n_spans``.  With
+    ``whole_characters``, a character that a passage's edge cuts through goes
+    as a whole, so that ``kept`` is text again.  A text that occurs in
     two rows repeats as a whole if it has ``window`` bytes.  Null, empty and
     shorter texts never appear.  No other column is looked at.
     """
@@ -364,7 +374,7 @@ def repeats_removed(docs: DataFrame, text_col: str = "text", window: int = 400)
     )
     return (
         holders.select("text_key", "text").join(spans, "text_key")
-        .mapInArrow(_cut, "text_key binary, kept binary, n_removed bigint, n_spans bigint")
+        .mapInArrow(_cutter(whole_characters), "text_key binary, kept binary, n_removed bigint, n_spans bigint")
     )
 
 

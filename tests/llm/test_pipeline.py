@@ -16,3 +16,11 @@ def test_one_row_of_each_group_stays(spark):
     expected = [(1, LONG), (None, OTHER), (2, THIRD + " end"), (3, "another text"), (4, None), (4, "")]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
     assert sorted(map(tuple, corpus_pipeline.cut_repeats(spark, kept, "").collect()), key=str) == sorted(expected, key=str)
+
+
+def test_cut_passages_take_only_the_characters_at_their_edges(spark):
+    # Made-up texts with replacement characters of their own; \u00e9 and \u00e8 share their first byte, \u00e9 and \u0129 their last.
+    texts = ["a\ufffdb \u00e9" + LONG + "\u00e9 c\ufffd", "d \u0129" + LONG + "\u00e8 e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert left == {0: "a\ufffdb  c\ufffd", 1: "d  e"}
