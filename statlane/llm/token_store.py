@@ -6,21 +6,26 @@ in ascending order of their ids:
 =========== ============================================================
 ``shard``    number of the file run; shards follow one another in id order
 ``block``    number of the block within its shard
+``first_id`` id of the block's first document
+``last_id``  id of its last document
 ``doc_ids``  ids of the block's documents
 ``offsets``  place of each document's first token id in the block, and the end
 ``bits``     width of a token id
 ``payload``  the token ids, packed without gaps
 =========== ============================================================
 
-Parquet keeps the smallest and largest ``first_id`` of each row group, so a
-reader finds a document's block without reading the others, and the offsets
-lead to its bits without unpacking what stands before them.
+Parquet keeps the smallest and largest ``first_id`` and ``last_id`` of each row
+group, so :func:`read_documents` finds a document's block without reading the
+row groups that cannot hold it, and the offsets lead to its bits without
+unpacking what stands before them.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +40,9 @@ from statlane.session import read_table
 #: Token ids after which a block is closed.
 BLOCK = 1 << 18
 
+#: Ranges of ids that a search for documents compares with the files' statistics.
+RANGES = 32
+
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Write each id with ``bits`` bits, lowest bit first: 64 ids take ``bits`` little-endian words of 64 bits."""
@@ -88,6 +96,7 @@ def write_store(
                 "shard": pa.array([shard], pa.int32()),
                 "block": pa.array([block], pa.int32()),
                 "first_id": pa.array(names[:1], id_type),
+                "last_id": pa.array(names[-1:], id_type),
                 "doc_ids": pa.array([names], pa.list_(id_type)),
                 "offsets": pa.array([np.concatenate([[0], np.cumsum(sizes)])], pa.list_(pa.int64())),
                 "bits": pa.array([bits], pa.int32()),
@@ -115,7 +124,8 @@ def write_store(
         .sortWithinPartitions("id")
         .mapInArrow(
             blocks,
-            f"shard int, block int, first_id {kind}, doc_ids array<{kind}>, offsets array<bigint>, bits int, payload binary",
+            f"shard int, block int, first_id {kind}, last_id {kind}, doc_ids array<{kind}>, "
+            "offsets array<bigint>, bits int, payload binary",
         )
         .write.option("compression", "uncompressed")
         .parquet(folder)
@@ -160,6 +170,45 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_documents(spark: SparkSession, folder: str, ids: Iterable) -> DataFrame:
+    """The documents of a store that have one of ``ids``: ``doc_id, ids``.
+
+    Only blocks that hold such a document are unpacked, and of these only its
+    token ids.  All rows that repeat an id are found; unknown ids and nulls
+    find nothing.
+    """
+    blocks = spark.read.parquet(folder)
+    kind = blocks.schema["first_id"].dataType
+    wanted = sorted({x for x in ids if x is not None})
+    if not wanted:
+        return spark.createDataFrame([], f"doc_id {kind.simpleString()}, ids array<int>")
+    step = -(-len(wanted) // RANGES)
+    ranges = [(wanted[k], wanted[min(k + step, len(wanted)) - 1]) for k in range(0, len(wanted), step)]
+    # Rows without an id stand first, so a block that begins with them may hold any small id.
+    near = [
+        (F.col("first_id").isNull() | (F.col("first_id") <= F.lit(high).cast(kind))) & (F.col("last_id") >= F.lit(low).cast(kind))
+        for low, high in ranges
+    ]
+    holding = F.arrays_overlap("doc_ids", F.lit(wanted).cast(f"array<{kind.simpleString()}>"))
+    known = set(wanted)
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for names, offsets, bits, payload in zip(*(c.to_pylist() for c in batch.columns)):
+                at = [k for k, name in enumerate(names) if name in known]
+                found = [unpack(payload, bits, offsets[k], offsets[k + 1]).astype(np.int32) for k in at]
+                yield pa.record_batch({
+                    "doc_id": pa.array([names[k] for k in at], batch.column(0).type.value_type),
+                    "ids": pa.array(found, pa.list_(pa.int32())),
+                })
+
+    return (
+        blocks.where(reduce(or_, near)).where(F.coalesce(holding, F.lit(False)))
+        .select("doc_ids", "offsets", "bits", "payload")
+        .mapInArrow(documents, f"doc_id {kind.simpleString()}, ids array<int>")
+    )
+
+
 def _crc32(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, at = batch.column(2).flatten().to_numpy(), batch.column(2).offsets.to_numpy()

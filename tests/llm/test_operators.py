@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from statlane.llm import chat, decontaminate, jaccard_join, packing, paragraph_dedup, storage, suffix_dedup
+from statlane.llm import chat, decontaminate, jaccard_join, packing, paragraph_dedup, storage, suffix_dedup, token_store
 
 LONG = " ".join(f"word{k}" for k in range(200))
 OTHER = " ".join(f"term{k}" for k in range(200))
@@ -63,6 +63,21 @@ def test_packing_keeps_every_row(docs):
     assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
 
 
+def test_stored_documents_are_read_by_id(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "BLOCK", 300)
+    folder = str(tmp_path / "store")
+    token_store.write_store(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    assert spark.read.parquet(folder).count() > 2
+    everything = [(r["doc_id"], r["ids"]) for r in token_store.read_store(spark, folder).collect()]
+    for wanted in ([7], [1, 5, 8, 99, None], range(100), [99], []):
+        found = [(r["doc_id"], r["ids"]) for r in token_store.read_documents(spark, folder, wanted).collect()]
+        assert sorted(found) == sorted(x for x in everything if x[0] is not None and x[0] in wanted)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = token_store.read_documents(spark, folder, [7])._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(last_id,7)" in plan
+
+
 def test_near_paragraphs(docs):
     found = {(r["id"], r["component"] is not None) for r in paragraph_dedup.paragraph_groups(docs).collect()}
     assert found == {(1, True), (2, True), (7, True), (3, False), (None, False)}
