@@ -39,7 +39,7 @@ PROBES, BITS_PER_ENTRY = 6, 8
 BLOCK_BITS = 1 << 23
 
 #: Terms of the queries that are searched at once.
-QUERY_TERMS = 200_000
+QUERY_TERMS = 100_000
 
 
 def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,26 +156,20 @@ def _upper_bounds(queries: Queries, width: int, lengths: np.ndarray, data: bytes
     """For each query, a score that no document of a block exceeds."""
     rows = np.frombuffer(data, np.uint8).reshape(width, -1)
     damping = queries.damping(lengths)
-    present, steps, before = [], [], 0
-    for level in range(len(LEVELS)):
-        places = _places(queries.terms, level, width)
-        bits = rows[places[0]]
-        for probe in places[1:]:
-            bits &= rows[probe]
-        if present:
-            bits &= present[-1]
-        present.append(bits)
-        most = _gain(int(LEVELS[level + 1]) - 1, damping) if level + 1 < len(LEVELS) else np.full(len(lengths), 1_000_000)
-        steps.append((most - before).astype(float))
-        before = most
+    places = [_places(queries.terms, level, width) for level in range(len(LEVELS))]
+    most = [*(_gain(int(least) - 1, damping) for least in LEVELS[1:]), np.full(len(lengths), 1_000_000)]
+    steps = np.diff(most, axis=0, prepend=0).astype(float)
     for place, times in queries.held:
         weights = (queries.weights[place] * times).astype(float)  # sums stay below 2 ** 53 and are exact
         total = np.zeros(len(lengths))
-        for bits, step in zip(present, steps):
-            some = np.flatnonzero(bits[place].any(axis=1))
-            if not len(some):
+        present: np.ndarray | int = 0xFF
+        for probes, step in zip(places, steps):
+            present = present & np.bitwise_and.reduce([rows[probe[place]] for probe in probes])
+            some = present.any(axis=1)
+            place, weights, present = place[some], weights[some], present[some]
+            if not len(place):
                 break
-            total += step * (weights[some] @ np.unpackbits(bits[place[some]], axis=1, count=len(lengths)))
+            total += step * (weights @ np.unpackbits(present, axis=1, count=len(lengths)))
         yield total
 
 
@@ -231,6 +225,7 @@ def _exact(sent):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries: Queries = sent.value
+        gains = np.zeros(len(queries.terms), np.int64)  # what each term adds to the score of the document at hand
         for batch in batches:
             for start, stop, data, offsets in slices(batch.column(1)):
                 hashes, first = term_hashes(data, offsets)
@@ -239,12 +234,13 @@ def _exact(sent):
                 damping = queries.damping(np.diff(first))
                 found: list[tuple] = []
                 for row, (a, b) in enumerate(zip(first[:-1], first[1:])):
-                    times = np.bincount(place[a:b][known[a:b]], minlength=len(queries.terms))
-                    gains = queries.weights * _gain(times, damping[row])
+                    held, times = np.unique(place[a:b][known[a:b]], return_counts=True)
+                    gains[held] = queries.weights[held] * _gain(times, damping[row])
                     for query in batch.column(2)[start + row].as_py():
                         terms, repeats = queries.held[query]
                         if (score := int(gains[terms] @ repeats)) > 0:
                             found.append((query, start + row, score))
+                    gains[held] = 0
                 yield pa.record_batch({
                     "query": pa.array([x[0] for x in found], pa.int32()),
                     "id": batch.column(0).take(pa.array([x[1] for x in found], pa.int64())),

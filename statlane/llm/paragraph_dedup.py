@@ -6,8 +6,9 @@ Candidates are searched for pairs whose exact Jaccard similarity over
 five-word shingles reaches the threshold, and such pairs are joined to
 components.  The first paragraph of a component stays.
 
-With three rows a band and 24 bands, paragraphs at the threshold of 0.8 miss
-each other in all bands with a probability below 1e-7.
+With two rows a band and 17 bands, paragraphs at the threshold of 0.8 miss
+each other in all bands with a probability below 1e-7.  Longer bands would need
+more keys for that, which is what the search keeps on disk.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from statlane.llm.shingles import WIDTH, band_keys, shingle_hashes
 from statlane.llm.storage import stored
 from statlane.session import read_table
 
-BANDS, ROWS = 24, 3
+BANDS, ROWS = 17, 2
 
 #: A set of so few shingles reaches the threshold with equal sets only, and these agree in every band.
 FEW = 3
