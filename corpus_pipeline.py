@@ -41,12 +41,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return rows.join(others, "__row", "left_anti").select(*(rows[c] for c in docs.columns))
 
 
+#: Passages of so many bytes are cut if they repeat: fewer than fifty words of prose.
+PASSAGE = 200
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long passages that occur more than once, and drop documents of which nothing is left.
 
     A character that a passage's edge cuts through goes too.
     """
-    left = repeats_removed(docs, whole_characters=True).select(
+    left = repeats_removed(docs, window=PASSAGE, whole_characters=True).select(
         F.col("text_key").alias("__key"), F.col("kept").cast("string").alias("__rest")
     )
     joined = docs.join(left, text_key("text") == left["__key"], "left").where("__key IS NULL OR trim(__rest) != ''")
