@@ -176,80 +176,17 @@ def ridge_reviews(spark: SparkSession, source_dir: str, alpha: float = 1.0) -> D
     return dec.select("review_id", "decision", (F.col("decision") > 0).cast("int").alias("predicted"))
 
 
-def _projector(matrix: np.ndarray):
-    def run(batches):
-        for pdf in batches:
-            out = np.zeros((len(pdf), matrix.shape[1]))
-            sq = np.zeros(len(pdf))
-            for r, (t, v) in enumerate(zip(pdf["terms"], pdf["tfs"])):
-                if len(t):
-                    v = np.asarray(v, dtype=float)
-                    out[r] = v @ matrix[np.asarray(t, dtype=np.int64)]
-                    sq[r] = v @ v
-            yield pd.DataFrame({
-                "review_id": pdf["review_id"], "terms": pdf["terms"], "tfs": pdf["tfs"],
-                "sketch": list(out), "sq": sq,
-            })
-
-    return run
-
-
-def _sketched(f: ReviewFeatures, dims: int, seed: int) -> DataFrame:
-    """(review_id, terms, tfs, sketch, sq) for every review, materialised once.
-
-    ``sketch`` is the count vector times a seeded vocabulary x ``dims``
-    Gaussian matrix (at most 1,500 x ``dims``, shipped with the task) and
-    ``sq`` the exact squared norm of the counts.  Both sides of the search
-    and the block counts read the stored copy instead of re-projecting.
-    """
-    rng = np.random.default_rng(seed)
-    matrix = rng.standard_normal((_width(f), dims)) / np.sqrt(dims)
-    empty = F.array().cast("array<int>")
-    vec = f.reviews.select("review_id").join(_vectors(f), "review_id", "left").select(
-        "review_id", F.coalesce("terms", empty).alias("terms"), F.coalesce("tfs", empty).alias("tfs")
-    )
-    schema = "review_id long, terms array<int>, tfs array<int>, sketch array<double>, sq double"
-    return checkpointed(vec.mapInPandas(_projector(matrix), schema))
-
-
-def approximate_neighbours(
-    f: ReviewFeatures, queries: DataFrame, lab: DataFrame, dims: int, candidates: int, short_rows: int, seed: int,
-) -> DataFrame:
-    """(query_id, neighbours): the best four sketch candidates by exact distance, as in :func:`knn_reviews_approx`."""
-    sk = _sketched(f, dims, seed)
-    # Both sides read the one stored sketch; fresh aliases keep their columns apart in the cogroup.
-    q = queries.select("review_id").join(sk, "review_id").select(
-        F.col("review_id").alias("query_id"), *[F.col(c).alias(c) for c in ("sketch", "terms", "tfs")]
-    )
-    t = lab.join(sk, "review_id").select(
-        F.col("review_id").alias("train_id"), F.col("liked").cast("int").alias("liked"),
-        *[F.col(c).alias(c) for c in ("sketch", "terms", "tfs", "sq")],
-    )
-    return neighbours.nearest_reranked(q, t, _width(f), K_NEIGHBOURS, candidates, short_rows)
-
-
-def knn_reviews_approx(
-    spark: SparkSession, source_dir: str, dims: int = 256, candidates: int = 64, short_rows: int = 64, seed: int = 5,
-) -> DataFrame:
-    """Approximate neighbour vote: candidates from a random-projection sketch, re-ranked exactly.
-
-    Counts are projected to ``dims`` dimensions with a seeded Gaussian
-    matrix (Johnson-Lindenstrauss).  The blocked search compares queries
-    and training rows over those ``dims`` columns instead of the whole
-    vocabulary: in each (query block, training block) task a query takes
-    the ``candidates`` training rows with the smallest ``|t|^2 - 2 q.t``
-    (exact training norm, sketched inner product) plus the block's
-    ``short_rows`` rows of smallest norm - for a query sharing no term with
-    a training row their distance is the sum of squared norms, which the
-    sketch resolves poorly.  The exact count distance re-ranks those in the
-    same task and the best four over all blocks vote.  A query left without
-    candidates gets the majority training label.
+def knn_reviews_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate neighbour vote for corpora that are too large for :func:`knn_reviews`.
+
+    Neighbours come from the few cells of an index that are nearest to a
+    review.  A review without neighbours gets the majority training label.
     """
     f = _features(spark, source_dir)
     lab = _labelled(f)
     unl = f.reviews.where(F.col("liked").isNull()).select("review_id")
-    exact = approximate_neighbours(f, unl, lab, dims, candidates, short_rows, seed)
-    votes = neighbours.majority(neighbours.vote(exact))
+    found = neighbours.nearest_in_cells(*_knn_frames(f, unl, lab), _width(f), K_NEIGHBOURS)
+    votes = neighbours.majority(neighbours.vote(found))
     majority = lab.agg((F.sum("liked") * 2 > F.count(F.lit(1))).cast("int").alias("_maj"))
     # ``majority`` is a single row.
     return (

@@ -88,35 +88,57 @@ def test_blocked_neighbours_match_brute_force(spark, corpus, block_rows):
     assert got == _brute_neighbours(rows, query_ids, train_ids, 4)
 
 
-@pytest.mark.parametrize("block_rows", [4096, 7])
-@pytest.mark.parametrize("sketch_kind, candidates, short_rows", [("random", 1000, 0), ("identity", 4, 0), ("zero", 1, 100)])
-def test_reranked_neighbours_match_brute_force(spark, corpus, block_rows, sketch_kind, candidates, short_rows):
-    # Each case leaves the exact re-rank a candidate set that holds the true
-    # neighbours: every row of a block, an exact sketch, or all rows by norm.
-    counts, reviews, vocab, rows, labels = corpus
-    ids = [r for r, _ in labels]
-    x = _dense(rows, ids)
-    if sketch_kind == "random":
-        sketch = x @ np.random.default_rng(3).standard_normal((WIDTH, 3))
-    elif sketch_kind == "identity":
-        sketch = x
-    else:
-        sketch = np.zeros((len(ids), 2))
-    table = spark.createDataFrame(
-        [(rid, [int(t) for t in np.flatnonzero(x[i])], [int(v) for v in x[i][x[i] > 0]],
-          [float(v) for v in sketch[i]], float(x[i] @ x[i]), lab)
-         for i, (rid, lab) in enumerate(labels)],
-        "review_id long, terms array<int>, tfs array<int>, sketch array<double>, sq double, liked int",
-    )
-    q = table.where("liked is null").select(F.col("review_id").alias("query_id"), "sketch", "terms", "tfs")
-    t = table.where("liked is not null").select(
-        F.col("review_id").alias("train_id"), "liked", "sketch", "terms", "tfs", "sq")
-    got = {r["query_id"]: [n["train_id"] for n in r["neighbours"]]
-           for r in neighbours.nearest_reranked(q, t, WIDTH, 4, candidates, short_rows,
-                                                block_rows=block_rows).collect()}
-    query_ids = [r for r, l in labels if l is None]
-    train_ids = [r for r, l in labels if l is not None]
-    assert got == _brute_neighbours(rows, query_ids, train_ids, 4)
+def _sparse(x):
+    return [int(t) for t in np.flatnonzero(x)], [int(v) for v in x[x > 0]]
+
+
+def test_distant_lengths_are_not_searched(spark):
+    """Short and very long rows: each query meets few of the blocks, and still finds its true neighbours."""
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 3, (600, WIDTH)) * rng.choice([1, 20, 400], (600, 1))
+    x[::7] = x[0]
+    rows = [(k, *_sparse(v), int(k % 3 == 0)) for k, v in enumerate(x)]
+    train = spark.createDataFrame(rows[:500], "train_id long, terms array<int>, tfs array<int>, liked int")
+    queries = spark.createDataFrame([r[:3] for r in rows[500:]], "query_id long, terms array<int>, tfs array<int>")
+    held = neighbours._training_vectors(train, 4)
+    assert held.count() == len(np.unique(x[:500], axis=0))
+
+    got = {r["query_id"]: [n["train_id"] for n in r["neighbours"]] for r in neighbours.nearest(queries, train, WIDTH, block_rows=20).collect()}
+    far = ((x[500:, None] - x[None, :500]) ** 2).sum(-1)
+    order = np.argsort(far, axis=1, kind="stable")[:, :4]
+    assert got == {500 + k: best.tolist() for k, best in enumerate(order)}
+
+    bands = neighbours.LengthBands(held, block_rows=20)
+    reach = [(500 + k, float(np.sqrt((x[500 + k] ** 2).sum())), float(far[k, order[k, 3]])) for k in range(100)]
+    asked = spark.createDataFrame(reach, "query_id long, norm double, reach double")
+    met = asked.select(F.sum(F.size(bands.within(F.col("reach"))))).first()[0]
+    assert bands.blocks > 20 and met < 0.5 * 100 * bands.blocks
+
+
+def test_cells_hold_most_neighbours(spark):
+    """Nine in ten true neighbours lie in the probed cells, which hold a small part of all rows."""
+    rng = np.random.default_rng(8)
+    width, kinds = 60, rng.random((40, 60)) ** 8 * 4
+    x = rng.poisson(kinds[rng.integers(0, 40, 2400)])
+    rows = [(k, *_sparse(v), int(k % 2)) for k, v in enumerate(x)]
+    train = spark.createDataFrame(rows[:2000], "train_id long, terms array<int>, tfs array<int>, liked int")
+    queries = spark.createDataFrame([r[:3] for r in rows[2000:]], "query_id long, terms array<int>, tfs array<int>")
+    found = neighbours.nearest_in_cells(queries, train, width, probes=16, block_rows=500).collect()
+    far = ((x[2000:, None] - x[None, :2000]) ** 2).sum(-1)
+    true = np.sort(far, axis=1)[:, :4]
+    assert len(found) == 400
+    same = [sum(n["dist"] <= true[r["query_id"] - 2000, 3] for n in r["neighbours"]) for r in found]
+    assert sum(same) >= 0.9 * 1600
+    held = neighbours._training_vectors(train, 4)
+    centres = neighbours.fit_centres(held, width, 72, 5)
+    cells = held.select(neighbours._nearest_cells(centres, 1)[0].alias("cell")).groupBy("cell").count().collect()
+    assert sum(sorted(r["count"] for r in cells)[-16:]) < 0.7 * held.count()
+
+
+def test_neighbours_without_training_rows(spark):
+    train = spark.createDataFrame([], "train_id long, terms array<int>, tfs array<int>, liked int")
+    queries = spark.createDataFrame([(1, [0], [1])], "query_id long, terms array<int>, tfs array<int>")
+    assert neighbours.nearest(queries, train, WIDTH).count() == neighbours.nearest_in_cells(queries, train, WIDTH).count() == 0
 
 
 def test_vote_ties_go_to_zero(spark):
@@ -149,11 +171,3 @@ def test_stratified_folds_balance_classes(spark):
     per = got.groupby(["y", "fold"]).size().unstack()
     assert (per.max(axis=1) - per.min(axis=1)).max() <= 1
     assert pd.Series(got["k"]).is_unique
-
-
-@pytest.mark.parametrize("m", [1, 3, 9])
-def test_smallest_per_row_matches_stable_sort(m):
-    values = np.random.default_rng(m).integers(0, 4, size=(30, 10)).astype(float)
-    got = neighbours._smallest_per_row(values, m)
-    want = np.argsort(values, axis=1, kind="stable")[:, :m]
-    assert [sorted(r) for r in got.tolist()] == [sorted(r) for r in want.tolist()]
