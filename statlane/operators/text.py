@@ -5,7 +5,7 @@ native expressions on each row.  Stemming is the only Python step, and it
 runs once per distinct token of the corpus rather than once per token
 occurrence: tokens are exploded with their positions, the distinct ones are
 stemmed in an Arrow-batched pandas UDF, and the stem table is joined back
-(broadcast when its checked size allows, a shuffle join otherwise).  The
+(Spark broadcasts it if it turns out small).  The
 long (review, position, stem) table then feeds the vocabulary (a
 partially-aggregated count and a distributed top-k), the sparse counts
 (a join with the broadcast vocabulary, whose size is bounded by its k), and
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from statlane.functions.porter import stem as porter_stem
-from statlane.operators.features import broadcast_checked
-
-STEM_TABLE_BROADCAST_ROWS = 2_000_000
 
 
 def clean_text(review: Column) -> Column:
@@ -70,7 +67,7 @@ def stem_table(positions: DataFrame) -> DataFrame:
 
 def stemmed_positions(positions: DataFrame, stems: DataFrame) -> DataFrame:
     """(review_id, pos, stem)."""
-    return positions.join(broadcast_checked(stems, STEM_TABLE_BROADCAST_ROWS), "token").select(
+    return positions.join(stems, "token").select(
         "review_id", "pos", "stem"
     )
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from statlane.operators import text
 from statlane.session import output_dir
-from statlane.sources.reviews import distinct_reviews, load_stop_words
-from statlane.sources.versioned import write_table
+from statlane.sources.reviews import distinct_reviews, load_reviews, load_stop_words
+from statlane.sources.versioned import latest_version, write_table
 
 VOCABULARY_SIZE = 1500
 
@@ -25,27 +26,45 @@ class ReviewFeatures:
     stems: DataFrame | None = None
 
 
+#: Part of the stored features' names; raise it when a step of the text pipeline changes.
+FEATURES_VERSION = 1
+
+
+def reviews_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Name of the features of the current reviews and stop words; any changed, new or missing row gives another."""
+    facts = [FEATURES_VERSION, VOCABULARY_SIZE]
+    for table, columns in ((load_reviews(spark, source_dir), ["review_id", "liked", "review"]), (load_stop_words(spark, source_dir), ["word"])):
+        row = F.xxhash64(*columns)
+        facts += table.agg(F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 32))).first()
+    return hashlib.sha1(repr(facts).encode()).hexdigest()[:16]
+
+
+def _stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    stored = latest_version(spark, path)
+    return write_table(build(), path) if stored is None else stored
+
+
 def build_features(spark: SparkSession, source_dir: str, store: bool = True) -> ReviewFeatures:
     """Distinct reviews, their stems, the vocabulary (fitted on all reviews) and term counts.
 
-    With ``store`` the vocabulary and counts are written to a fresh folder
-    in shared storage and read back, so the many model fits that follow start from stored
-    tables instead of re-running the text pipeline.
+    With ``store`` the texts are stemmed once for as long as the reviews stay
+    the same: stems, vocabulary, counts and labels are written under the
+    fingerprint of the reviews, and every later job starts from them.
     """
     reviews = distinct_reviews(spark, source_dir)
     words = text.load_stop_words(load_stop_words(spark, source_dir))
     positions = text.token_positions(text.filtered_tokens(reviews, words))
     stemmed = text.stemmed_positions(positions, text.stem_table(positions))
-    vocabulary = text.fit_vocabulary(stemmed, VOCABULARY_SIZE)
-    counts = text.term_counts(stemmed, vocabulary)
-    stems = None
-    if store:
-        base = output_dir(spark, source_dir, "review_features", uuid.uuid4().hex)
-        vocabulary = write_table(vocabulary, f"{base}/vocabulary")
-        counts = write_table(text.term_counts(stemmed, vocabulary), f"{base}/term_counts")
-        reviews = write_table(reviews.select("review_id", "liked"), f"{base}/labels")
-        stems = write_table(text.stem_lists(reviews, stemmed), f"{base}/stems")
-    return ReviewFeatures(reviews, stemmed, vocabulary, counts, stems)
+    if not store:
+        vocabulary = text.fit_vocabulary(stemmed, VOCABULARY_SIZE)
+        return ReviewFeatures(reviews, stemmed, vocabulary, text.term_counts(stemmed, vocabulary))
+    base = output_dir(spark, source_dir, "review_features", reviews_fingerprint(spark, source_dir))
+    stems = _stored_once(spark, f"{base}/stems", lambda: text.stem_lists(reviews, stemmed))
+    stemmed = stems.select("review_id", F.posexplode("stems").alias("pos", "stem"))
+    vocabulary = _stored_once(spark, f"{base}/vocabulary", lambda: text.fit_vocabulary(stemmed, VOCABULARY_SIZE))
+    counts = _stored_once(spark, f"{base}/term_counts", lambda: text.term_counts(stemmed, vocabulary))
+    labels = _stored_once(spark, f"{base}/labels", lambda: reviews.select("review_id", "liked"))
+    return ReviewFeatures(labels, stemmed, vocabulary, counts, stems)
 
 
 def _stop_words(spark, source_dir):
