@@ -116,22 +116,20 @@ def knn_vote_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def random_forest_reviews(spark: SparkSession, source_dir: str, trees: int = 700, seed: int = 1) -> DataFrame:
-    """Forest of entropy trees on the labelled reviews; scores the unlabelled ones.
+    """Forest of entropy trees on all labelled reviews; scores the unlabelled ones.
 
-    Depth is MLlib's maximum (30).  A seeded 30% of the labelled rows is set
-    aside and the holdout accuracy is written next to the model.
+    Depth is MLlib's maximum (30).  A forest on a seeded 70% of the labelled
+    reviews comes first, and its accuracy on the others is written next to the model.
     """
     f = _features(spark, source_dir)
-    vec = _ml_vectors(f)
-    lab = _labelled(f).join(vec, "review_id")
-    split = train_test_split(lab, "review_id", seed, 0.3)
+    vec = checkpointed(_ml_vectors(f))
+    split = checkpointed(train_test_split(_labelled(f).join(vec, "review_id"), "review_id", seed, 0.3))
     base = output_dir(spark, source_dir, "random_forest", f"trees{trees}_seed{seed}")
-    forest = _forest(trees, seed).fit(split.where(F.col("split") == "train"))
+    test = split.where(F.col("split") == "test")
+    trial = _forest(trees, seed).fit(split.where(F.col("split") == "train")).transform(test.drop("liked"))
+    _holdout_accuracy(spark, test, trial.select("review_id", F.col("prediction").cast("int").alias("predicted")), f"{base}/holdout_accuracy")
+    forest = _forest(trees, seed).fit(split)
     forest.write().overwrite().save(f"{base}/model")
-    holdout = forest.transform(split.where(F.col("split") == "test")).select(
-        F.lit(0).alias("g"), F.col("liked").cast("int").alias("liked"), F.col("prediction").cast("int").alias("predicted")
-    )
-    write_table(metrics.accuracy(metrics.binary_counts(holdout, "g")), f"{base}/holdout_accuracy")
     unl = f.reviews.where(F.col("liked").isNull()).select("review_id").join(vec, "review_id")
     scored = forest.transform(unl).select("review_id", vector_to_array("probability")[1].alias("prob_liked"))
     return scored.select("review_id", "prob_liked", (F.col("prob_liked") > 0.5).cast("int").alias("predicted"))
@@ -145,12 +143,30 @@ def _forest(trees: int, seed: int) -> RandomForestClassifier:
     )
 
 
+def _holdout_accuracy(spark: SparkSession, labelled: DataFrame, predicted: DataFrame, path: str) -> None:
+    """Write the accuracy of a fit on 70% of the labelled reviews for the other 30%."""
+    rows = labelled.join(predicted, "review_id").select(F.lit(0).alias("g"), F.col("liked").cast("int").alias("liked"), "predicted")
+    write_table(metrics.accuracy(metrics.binary_counts(rows, "g")), path)
+
+
 def _linear_job(spark, source_dir, kind, name, max_epochs, seed, **params) -> DataFrame:
+    """Write the holdout accuracy of a fit on 70% of the labelled reviews, then fit on all of them and score every review."""
     f = _features(spark, source_dir)
-    w, b, _ = linear.fit_sgd(kind, _vectors(f), _labelled(f), _width(f), max_epochs, seed, **params)
-    weights = write_table(linear.weights_table(spark, w, b), f"{output_dir(spark, source_dir, name)}/seed{seed}/weights")
-    dec = linear.decision(f.reviews, f.counts, weights)
-    return dec.select("review_id", "decision", (F.col("decision") > 0).cast("int").alias("predicted"))
+    vectors, base = checkpointed(_vectors(f)), f"{output_dir(spark, source_dir, name)}/seed{seed}"
+    split = checkpointed(train_test_split(_labelled(f), "review_id", seed, 0.3))
+
+    def fitted(labels: DataFrame, path: str) -> DataFrame:
+        w, b, _ = linear.fit_sgd(kind, vectors, labels, _width(f), max_epochs, seed, **params)
+        return write_table(linear.weights_table(spark, w, b), path)
+
+    def scored(reviews: DataFrame, weights: DataFrame) -> DataFrame:
+        dec = linear.decision(reviews, f.counts, weights)
+        return dec.select("review_id", "decision", (F.col("decision") > 0).cast("int").alias("predicted"))
+
+    test = split.where("split = 'test'")
+    trial = fitted(split.where("split = 'train'"), f"{base}/holdout_weights")
+    _holdout_accuracy(spark, test, scored(test, trial), f"{base}/holdout_accuracy")
+    return scored(f.reviews, fitted(split, f"{base}/weights"))
 
 
 def perceptron_reviews(spark: SparkSession, source_dir: str, seed: int = 1) -> DataFrame:

@@ -52,14 +52,17 @@ def build_features(spark: SparkSession, source_dir: str, store: bool = True) ->
     fingerprint of the reviews, and every later job starts from them.
     """
     reviews = distinct_reviews(spark, source_dir)
-    words = text.load_stop_words(load_stop_words(spark, source_dir))
-    positions = text.token_positions(text.filtered_tokens(reviews, words))
-    stemmed = text.stemmed_positions(positions, text.stem_table(positions))
+
+    def stemmed_words() -> DataFrame:
+        positions = text.token_positions(text.filtered_tokens(reviews, _stop_words(spark, source_dir)))
+        return text.stemmed_positions(positions, text.stem_table(positions))
+
     if not store:
+        stemmed = stemmed_words()
         vocabulary = text.fit_vocabulary(stemmed, VOCABULARY_SIZE)
         return ReviewFeatures(reviews, stemmed, vocabulary, text.term_counts(stemmed, vocabulary))
     base = output_dir(spark, source_dir, "review_features", reviews_fingerprint(spark, source_dir))
-    stems = _stored_once(spark, f"{base}/stems", lambda: text.stem_lists(reviews, stemmed))
+    stems = _stored_once(spark, f"{base}/stems", lambda: text.stem_lists(reviews, stemmed_words()))
     stemmed = stems.select("review_id", F.posexplode("stems").alias("pos", "stem"))
     vocabulary = _stored_once(spark, f"{base}/vocabulary", lambda: text.fit_vocabulary(stemmed, VOCABULARY_SIZE))
     counts = _stored_once(spark, f"{base}/term_counts", lambda: text.term_counts(stemmed, vocabulary))

@@ -101,6 +101,25 @@ def test_bootstrap_interval_contains_mean(spark):
         assert r.ci_high - r.ci_low < 10
 
 
+def test_bootstrap_interval_has_the_right_width(spark):
+    """Groups of any size, one of them mostly repeated rows: the bounds lie near those of the normal distribution."""
+    rng = np.random.default_rng(6)
+    rows = [(g, k, float(v)) for g, n in enumerate((1, 2, 30, 300, 9000)) for k, v in enumerate(rng.gamma(4, 9, n))]
+    rows += [(9, 0, 1.0)] * 3000 + [(9, 1, 3.0)] * 1000
+    df = spark.createDataFrame(rows, "g int, id int, v double")
+    got = {r["g"]: r for r in dist.bootstrap_mean_ci(df, "g", "v", ["id"], seed=1).collect()}
+    for g in (0, 1, 2, 3, 4, 9):
+        values = np.array([v for name, _, v in rows if name == g])
+        r = got[g]
+        assert r["rows"] == len(values) and r["mean"] == pytest.approx(values.mean())
+        assert values.min() <= r["ci_low"] <= r["ci_high"] <= values.max()
+        if len(values) >= 30:
+            half = 1.96 * values.std(ddof=1) / np.sqrt(len(values))
+            assert abs(r["ci_low"] - (values.mean() - half)) < 0.25 * half
+            assert abs(r["ci_high"] - (values.mean() + half)) < 0.25 * half
+    assert got[0]["ci_low"] == got[0]["ci_high"] == got[0]["mean"]
+
+
 def test_bins_compare_exactly(spark):
     # An inner edge belongs to the bin above it: 7 is the lower edge of bin 50 of 100 over 0..14.
     df = spark.createDataFrame([(0.0,), (7.0,), (14.0,)], "x double")
