@@ -7,18 +7,30 @@ from statlane.sources import customers, delimited, reviews
 from statlane.sources.versioned import latest_version
 
 HEADER = ",".join(delimited.CUSTOMER_CSV_COLUMNS)
-# Made-up export lines for the test: good rows, quoting, and broken rows.
+PLAIN = {
+    "row_number": "1", "customer_id": "1000", "surname": "Plain", "credit_score": "500", "geography": "North", "gender": "Other",
+    "age": "50", "tenure": "5", "balance": "10.0", "num_products": "1", "has_card": "0", "is_active": "0", "estimated_salary": "20.0",
+    "exited": "0",
+}
+
+
+def export_line(**fields: str) -> str:
+    """A made-up export line: plain values in every field but those given."""
+    return ",".join({**PLAIN, **fields}.values())
+
+
+# One parsing case a line.
 CSV_LINES = [
     ("a.csv", 1, HEADER),
-    ("a.csv", 2, "1,70000001,Quillor,611,Ardenia,Female,37,3,0.0,1,1,1,52000.5,1"),
-    ("a.csv", 3, '2,70000002,"Tarn, Elder",580,Caldera,Female,29,1,1200.25,1,0,1,61000.75,0\r'),
-    ("a.csv", 4, '3,70000003,"Vo""ss",495,Ardenia,Female,,6,98000.5,3,1,0,47000.0,1'),
-    ("a.csv", 5, "4,70000004,Ombrel,702,Belmora,Male,51,4,0.0,2,0,0,38000.25"),
-    ("a.csv", 6, "5,70000005,Lunde,640,Caldera,Male,forty,2,300.5,1,1,1,29000.1,0"),
-    ("a.csv", 7, '6,70000006,"Pell,655,Caldera,Male,33,9,700.75,2,1,0,88000.5,1'),
+    ("a.csv", 2, export_line()),
+    ("a.csv", 3, export_line(surname='"comma, inside"') + "\r"),
+    ("a.csv", 4, export_line(surname='"quote""inside"', age="")),
+    ("a.csv", 5, export_line().rpartition(",")[0]),  # a field is missing
+    ("a.csv", 6, export_line(age="fifty")),
+    ("a.csv", 7, export_line(surname='"never closed')),
     ("b.csv", 1, "   "),
-    ("b.csv", 2, "7,70000007,Rask,777,Ardenia,Male,62,5,0.0,2,1,1,15000.8,2"),
-    ("b.csv", 3, ",70000008,Fenn,590,Belmora,Female,45,8,10.5,1,1,0,21000.0,0"),
+    ("b.csv", 2, export_line(exited="2")),
+    ("b.csv", 3, export_line(row_number="", customer_id="1001")),
 ]
 
 
@@ -34,13 +46,13 @@ def test_customer_lines_quarantine(spark):
     lines = spark.createDataFrame(CSV_LINES, "file_name string, line_no int, line string")
     got = {(r["file_name"], r["line_no"]): r for r in delimited.parse_customer_lines(lines).collect()}
     assert ("a.csv", 1) not in got and ("b.csv", 1) not in got
-    assert got[("a.csv", 2)]["status"] == "ok" and got[("a.csv", 2)]["balance"] == 0.0
-    assert got[("a.csv", 3)]["surname"] == "Tarn, Elder" and got[("a.csv", 3)]["exited"] == 0
-    assert got[("a.csv", 4)]["surname"] == 'Vo"ss' and got[("a.csv", 4)]["age"] is None
+    assert got[("a.csv", 2)]["status"] == "ok" and got[("a.csv", 2)]["balance"] == 10.0
+    assert got[("a.csv", 3)]["surname"] == "comma, inside" and got[("a.csv", 3)]["exited"] == 0
+    assert got[("a.csv", 4)]["surname"] == 'quote"inside' and got[("a.csv", 4)]["age"] is None
     bad = {k for k, r in got.items() if r["status"] == "bad"}
     assert bad == {("a.csv", 5), ("a.csv", 6), ("a.csv", 7), ("b.csv", 2)}
     assert all(got[k]["customer_id"] is None for k in bad)
-    assert got[("b.csv", 3)]["customer_id"] == 70000008
+    assert got[("b.csv", 3)]["customer_id"] == 1001
 
 
 def test_empty_first_field_and_one_carriage_return(spark):
@@ -52,12 +64,12 @@ def test_empty_first_field_and_one_carriage_return(spark):
 
 
 def test_review_lines(spark):
-    # Made-up review lines for the test.
-    rows = [("r.tsv", 1, "review\tliked"), ("r.tsv", 2, "Warm bread, again.\t1"),
+    # Made-up lines, one parsing case each.
+    rows = [("r.tsv", 1, "review\tliked"), ("r.tsv", 2, "plain text, label one\t1"),
             ("r.tsv", 3, '"Tab\tinside"\t0'), ("r.tsv", 4, "no label here"), ("r.tsv", 5, "x\t7")]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     got = {r["line_no"]: r for r in delimited.parse_review_lines(lines).collect()}
-    assert got[2]["review"] == "Warm bread, again." and got[2]["liked"] == 1
+    assert got[2]["review"] == "plain text, label one" and got[2]["liked"] == 1
     assert got[3]["review"] == "Tab\tinside" and got[3]["liked"] == 0
     assert got[4]["status"] == "bad" and got[5]["status"] == "bad"
 

@@ -1,3 +1,4 @@
+import os
 import re
 from collections import Counter
 
@@ -6,18 +7,19 @@ from pyspark.sql import functions as F
 
 from statlane.functions.porter import stem
 from statlane.operators import text
+from statlane.plans import review_text
 
-# Made-up reviews for the test, with the awkward cases of real input.
+# Made-up texts, one case of cleaning, stopping or stemming each.
 REVIEWS = [
-    (1, "Oh... Warm bread, again!"),
-    (2, "Soup is too cold.\tNot salty and the noodles were plainly soggy."),
+    (1, "one... two, two!three?"),
+    (2, "tab\tand\nnewline between words"),
     (3, None),
     (4, "   \n"),
-    (5, "The lamps in the hall are dim and so is the menu 9/10 \U0001F600"),
-    (6, "I wasn't PLEASED. Café soup, hot hot hot"),
-    (7, "Walked over during an early June street fair on a neighbour's tip and stayed."),
+    (5, "digits 12/34 and an emoji \U0001F600 vanish"),
+    (6, "I wasn't SHOUTING: naïve tick tick tick"),
+    (7, "sorting sorted sorts the sortable; relating relates the relation"),
 ]
-STOP = ["the", "and", "was", "is", "so", "on", "i", "this", "by", "it", "off", "were", "t"]
+STOP = ["the", "and", "an", "i", "t", "between"]
 
 
 def test_clean_and_tokenize(spark):
@@ -28,13 +30,13 @@ def test_clean_and_tokenize(spark):
         expected = re.sub("[^a-zA-Z]", " ", raw or "").lower().split()
         assert got[rid] == expected
     assert got[6][:3] == ["i", "wasn", "t"]
-    assert got[6][4] == "caf"
+    assert got[6][4:6] == ["na", "ve"]
 
 
 def test_stop_words_keep_order_and_repeats(spark):
     df = spark.createDataFrame(REVIEWS, "review_id long, review string")
     got = {r["review_id"]: r["tokens"] for r in text.filtered_tokens(df, STOP).collect()}
-    assert got[6] == ["wasn", "pleased", "caf", "soup", "hot", "hot", "hot"]
+    assert got[6] == ["wasn", "shouting", "na", "ve", "tick", "tick", "tick"]
     assert got[3] == [] and got[4] == []
 
 
@@ -91,3 +93,18 @@ def test_sparse_vectors_sorted(spark):
     counts = spark.createDataFrame([(1, 5, 2), (1, 0, 1), (2, 3, 4)], "review_id long, term_id int, tf int")
     got = {r["review_id"]: (r["terms"], r["tfs"]) for r in text.sparse_vectors(counts).collect()}
     assert got == {1: ([0, 5], [1, 2]), 2: ([3], [4])}
+
+
+def test_texts_are_stemmed_once_until_reviews_change(spark, data_root, tmp_path):
+    """A second job starts from the stored features; a changed review gives new ones, and the old ones stay."""
+    for name in ("restaurant_reviews", "stop_words"):
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")).limit(60).write.parquet(str(tmp_path / f"{name}.parquet"))
+    first, again = (review_text.build_features(spark, str(tmp_path)) for _ in range(2))
+    assert first.counts.inputFiles() == again.counts.inputFiles() and first.stems.inputFiles() == again.stems.inputFiles()
+    reviews = spark.read.parquet(str(tmp_path / "restaurant_reviews.parquet"))
+    more = reviews.limit(1).withColumns({"review_id": F.lit(-1).cast("long"), "review": F.lit("unheardof")})
+    more.write.mode("append").parquet(str(tmp_path / "restaurant_reviews.parquet"))
+    changed = review_text.build_features(spark, str(tmp_path))
+    assert set(changed.stems.inputFiles()).isdisjoint(first.stems.inputFiles())
+    assert changed.stems.where("review_id = -1").first()["stems"] == [stem("unheardof")]
+    assert first.stems.where("review_id = -1").count() == 0
