@@ -81,6 +81,13 @@ def exact_quantiles(
     Returns (group, p, quantile).
     """
     counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("rows"))
+    return quantiles_of_counts(counts, group, value, probs, partitions)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, group: str, value: str, probs: list[float], partitions: int | None = None,
+) -> DataFrame:
+    """:func:`exact_quantiles` from ``rows`` counted for each distinct (group, value)."""
     ranked = rank_value_counts(counts, group, value, "rows", partitions)
     sizes = counts.groupBy(group).agg(F.sum("rows").alias("_n"))
     prob_rows = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")

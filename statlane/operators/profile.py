@@ -1,11 +1,10 @@
 """Table profile: per-column counts, moments, extremes and exact quartiles.
 
-Every statistic of a column is computed in one aggregate pass over the
-table (partial aggregation on the map side, one small row to merge), and
 NaN is treated as missing before aggregating because Spark's aggregates
-would otherwise propagate it.  Quartiles come from the rank machinery in
-:mod:`statlane.functions.ranks`, which never holds a whole column in one
-task.
+would otherwise propagate it.  Single statistics take one aggregate over the
+table.  The full report reads the table once too: it stores how often each
+value occurs in each column, and takes moments, extremes and quartiles from
+that summary.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlane.functions.ranks import exact_quantiles
+from statlane.functions.ranks import quantiles_of_counts
+from statlane.session import checkpointed
 
 FLOATING = ("double", "float")
 
@@ -26,16 +26,12 @@ def present(df: DataFrame, name: str):
     return col.cast("double")
 
 
-def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Unpivot ``columns`` to (column, value) rows, dropping missing values."""
-    packed = F.array(*[
-        F.struct(F.lit(c).alias("column"), present(df, c).alias("value")) for c in columns
-    ])
-    return (
-        df.select(F.explode(packed).alias("_cv"))
-        .select("_cv.column", "_cv.value")
-        .where(F.col("value").isNotNull())
-    )
+def value_summary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Stored (position, column, value, rows): how often each value occurs in each column, missing ones as NULL."""
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column"), present(df, c).alias("value")) for i, c in enumerate(columns)
+    ])).alias("_c")).select("_c.*")
+    return checkpointed(stacked.groupBy("position", "column", "value").agg(F.count("*").alias("rows")))
 
 
 def _skew_expr(n, skewness, std):
@@ -90,22 +86,41 @@ def moments(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact q25, q50 and q75 per column, as (column, q25, q50, q75)."""
-    q = exact_quantiles(long_values(df, columns), "column", "value", [0.25, 0.5, 0.75])
-    return q.groupBy("column").agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("quantile"))).alias("q25"),
-        F.max(F.when(F.col("p") == 0.5, F.col("quantile"))).alias("q50"),
-        F.max(F.when(F.col("p") == 0.75, F.col("quantile"))).alias("q75"),
+def summary_moments(summary: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of :func:`moments` from a :func:`value_summary`; deviations are taken from the exact mean."""
+    known = F.when(F.col("value").isNotNull(), F.col("rows"))
+    totals = summary.groupBy("position").agg(
+        F.sum("rows").alias("_rows"), F.sum(known).alias("_n"), (F.sum(F.col("rows") * F.col("value")) / F.sum(known)).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
     )
+    off = F.col("value") - F.col("mean")
+    # One row for each column.
+    powers = summary.join(F.broadcast(totals.select("position", "mean")), "position").groupBy("position").agg(
+        F.sum(F.col("rows") * off * off).alias("_two"), F.sum(F.col("rows") * off * off * off).alias("_three")
+    )
+    names = summary.sparkSession.createDataFrame(list(enumerate(columns)), "position int, column string")
+    found = names.join(totals, "position", "left").join(powers, "position", "left")
+    n, rows = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("_n", "_rows"))
+    spread = F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(F.col("_two") / n))
+    std = F.when(n >= 2, spread * F.sqrt(n / (n - 1)))
+    return found.select(
+        "position", "column", rows.alias("rows"), (rows - n).alias("missing"), n.alias("count"), "mean", std.alias("std"),
+        (std / F.sqrt(n.cast("double"))).alias("sem"),
+        _skew_expr(n, F.when(spread > 0, F.col("_three") / n / F.pow(spread, 3)), spread).alias("skew"), "min", "max",
+    )
+
+
+def summary_quartiles(summary: DataFrame) -> DataFrame:
+    """Exact q25, q50 and q75 per column, as (column, q25, q50, q75)."""
+    q = quantiles_of_counts(summary.where(F.col("value").isNotNull()), "column", "value", [0.25, 0.5, 0.75])
+    return q.groupBy("column").agg(*(F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(f"q{p * 100:.0f}") for p in (0.25, 0.5, 0.75)))
 
 
 def profile_report(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Moments, quartiles and extremes per numeric column."""
-    m = moments(df, columns)
-    q = quartiles(df, columns)
+    """Moments, quartiles and extremes per numeric column, from one read of the table."""
+    summary = value_summary(df, columns)
     # At most one row per column on each side.
-    return m.join(F.broadcast(q), "column", "left").orderBy("position").select(
+    return summary_moments(summary, columns).join(F.broadcast(summary_quartiles(summary)), "column", "left").orderBy("position").select(
         "column", "rows", "missing", "count", "mean", "std", "sem", "skew",
         "min", "q25", "q50", "q75", "max",
     )

@@ -62,7 +62,7 @@ def test_gaussian_kde_matches_formula(ages):
 
 def test_freedman_diaconis_cap(ages):
     df, values = ages
-    k = dist.freedman_diaconis_bins(df, cap=50).first()["k"]
+    k = dist.histogram_auto(df, cap=50).count()
     q75, q25 = np.percentile(values, [75, 25])
     width = 2 * (q75 - q25) * len(values) ** (-1 / 3)
     assert k == min(50, int(np.ceil((values.max() - values.min()) / width)))
@@ -120,6 +120,14 @@ def test_bootstrap_interval_has_the_right_width(spark):
     assert got[0]["ci_low"] == got[0]["ci_high"] == got[0]["mean"]
 
 
+def test_bins_compare_decimals_exactly(spark):
+    """Amounts in cents that lie on an edge, where the difference of two doubles is often a little off."""
+    amounts = [Fraction(k, 100) for k in range(110, 911, 5)]
+    df = spark.createDataFrame([(float(x),) for x in amounts], "x double")
+    expected = Counter(min(39, int((x - amounts[0]) * 40 / (amounts[-1] - amounts[0]))) for x in amounts)
+    assert {r["bin"]: r["rows"] for r in distributions.histogram(df, 40).collect()} == dict(expected)
+
+
 def test_bins_compare_exactly(spark):
     # An inner edge belongs to the bin above it: 7 is the lower edge of bin 50 of 100 over 0..14.
     df = spark.createDataFrame([(0.0,), (7.0,), (14.0,)], "x double")

@@ -34,7 +34,7 @@ def test_moments_match_pandas(table):
 
 
 def test_quartiles_linear_interpolation(table):
-    got = {r["column"]: r for r in profile.quartiles(table, ["a", "b"]).collect()}
+    got = {r["column"]: r for r in profile.summary_quartiles(profile.value_summary(table, ["a", "b"])).collect()}
     pdf = pd.DataFrame(ROWS, columns=["a", "b", "t"]).astype({"a": "float", "b": "float"})
     for c in ["a", "b"]:
         s = pdf[c].dropna().to_numpy()
@@ -81,3 +81,22 @@ def test_approx_quartiles_within_rank_error(spark):
         assert not math.isnan(value)
         rank = np.searchsorted(ordered, value)
         assert abs(rank - p * len(values)) <= 0.001 * len(values) + 1
+
+
+def test_report_equals_single_statistics_and_reads_once(spark, tmp_path):
+    """Moments of the stored summary equal those of the table, which may be gone once the report is planned."""
+    rng = np.random.default_rng(1)
+    rows = [(int(a) if a else None, float(b), 3.5) for a, b in zip(rng.integers(0, 9, 500), rng.gamma(2, 5, 500).round(2))]
+    rows += [(1, float("nan"), 3.5), (None, None, 3.5)]
+    spark.createDataFrame(rows, "a int, b double, same double").write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    expected = {r["column"]: r.asDict() for r in profile.moments(table, table.columns).collect()}
+    report = profile.profile_report(table, table.columns)
+    for file in (tmp_path / "t").glob("*.parquet"):
+        file.unlink()
+    got = {r["column"]: r.asDict() for r in report.collect()}
+    for name, row in expected.items():
+        del row["position"], row["column"]
+        assert {k: got[name][k] for k in row} == pytest.approx(row, rel=1e-9)
+    assert got["same"]["std"] == got["same"]["skew"] == 0.0
+    assert got["b"]["q50"] == pytest.approx(np.median([r[1] for r in rows[:500]]))
