@@ -55,6 +55,15 @@ def f1(counts: DataFrame) -> DataFrame:
     )
 
 
+def rates() -> list:
+    """Accuracy, precision, recall and F1 as columns over the counts tn, fp, fn and tp."""
+    tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
+    return [
+        _ratio(tp + tn, tn + fp + fn + tp).alias("accuracy"), _ratio(tp, tp + fp).alias("precision"),
+        _ratio(tp, tp + fn).alias("recall"), _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
+    ]
+
+
 def confusion_matrix(df: DataFrame, group: str, label: str = "liked", prediction: str = "predicted") -> DataFrame:
     """Count per (group, true class, predicted class) over the union of seen classes, zeros included."""
     rows = df.where(F.col(prediction).isNotNull())

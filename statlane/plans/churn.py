@@ -12,6 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlane.functions.ranks import running_totals
 from statlane.functions.splits import train_test_split
 from statlane.models import network
 from statlane.operators import features as feat
@@ -67,11 +68,11 @@ class ChurnEncoding:
         return len(self.geography) - 1 + 2 + len(NUMERIC_AFTER_GENDER)
 
 
-def feature_rows(rows: DataFrame, enc: ChurnEncoding) -> DataFrame:
-    """(customer_id, features, label) for rows with all ten source columns present."""
+def feature_rows(rows: DataFrame, enc: ChurnEncoding, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """(keys, features, label) for rows with all ten source columns present and levels that ``enc`` knows."""
     usable = rows.where(~feat.missing_any(rows, FEATURE_SOURCE))
     usable = usable.where(feat.normalised("geography").isin(*enc.geography) & feat.normalised("gender").isin(*enc.gender))
-    return usable.select("customer_id", enc.features().alias("features"), F.col("exited").cast("int").alias("label"))
+    return usable.select(*keys, enc.features().alias("features"), F.col("exited").cast("int").alias("label"))
 
 
 def churn_label_encode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,14 +161,32 @@ def churn_network_evaluation(spark: SparkSession, source_dir: str, seed: int = 1
     counts = metrics.binary_counts(test, "g", "label", "predicted")
     n_train = scores.agg(F.count_if(F.col("split") == "train").alias("n_train"))
 
-    def ratio(num, den):
-        return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
-
     # Both sides are single rows.
     return n_train.join(counts, how="inner").select(
-        "n_train", F.col("rows").alias("n_test"), "tn", "fp", "fn", "tp",
-        ratio(F.col("tp") + F.col("tn"), F.col("rows")).alias("accuracy"),
-        ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
-        ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
-        ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1"),
+        "n_train", F.col("rows").alias("n_test"), "tn", "fp", "fn", "tp", *metrics.rates()
+    )
+
+
+def churn_network_holdout_curves(spark: SparkSession, source_dir: str, seed: int = 1, epochs: int = 100) -> DataFrame:
+    """Precision-recall and ROC points of the network's probabilities for the test customers.
+
+    ``x`` and ``y`` are recall and precision, by ascending threshold, or false
+    and true positive rate, by descending threshold.
+    """
+    scores = _scores(spark, source_dir, seed, epochs).where(F.col("split") == "test")
+    test = scores.select(F.lit("roc").alias("curve"), "probability", "label")
+    roc = metrics.roc_curve(test, "curve", "label", "probability").withColumnsRenamed({"fpr": "x", "tpr": "y"})
+    pr = metrics.pr_curve(test.withColumn("curve", F.lit("pr")), "curve", "label", "probability")
+    # The end point has no threshold and comes last.
+    placed = pr.select("*", F.coalesce("threshold", F.lit(float("inf"))).alias("place"), F.lit(1).alias("one"))
+    pr = running_totals(placed, "curve", "place", ["one"]).select(
+        "curve", F.col("one_before").cast("int").alias("point"), "threshold", F.col("recall").alias("x"), F.col("precision").alias("y")
     )
+    return pr.unionByName(roc.select(*pr.columns))
+
+
+def fitted_model(spark: SparkSession, source_dir: str, seed: int = 1, epochs: int = 100) -> tuple[ChurnEncoding, dict, list[dict]]:
+    """Encoding, scaler and network weights; they are trained only if the current customers have no saved fit."""
+    _, params, _, base = _fitted(spark, source_dir, seed, epochs)
+    encoding, scaler = (read_text(spark, f"{base}/{name}.json") for name in ("encoding", "scaler"))
+    return ChurnEncoding.from_json(encoding), json.loads(scaler), params

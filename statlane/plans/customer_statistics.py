@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from statlane.functions.splits import train_test_split
 from statlane.operators import distributions as dist
-from statlane.operators import inference
-from statlane.session import output_dir
+from statlane.operators import inference, profile
+from statlane.session import checkpointed, output_dir
 from statlane.sources import samples
 from statlane.sources.customers import current_customers, load_customers
 from statlane.sources.versioned import latest_version_path, write_table
@@ -147,7 +148,6 @@ def salary_age_holdout_regression(spark: SparkSession, source_dir: str, seed: in
 
 def sample_comparison(customers: DataFrame, sample: DataFrame, name: str) -> DataFrame:
     """Moments of every numeric customer column beside those of a drawn sample, one pass each."""
-    from statlane.operators import profile
     from statlane.sources.customers import numeric_columns
 
     cols = ["column", "count", "mean", "std", "skew", "min", "max"]
@@ -202,6 +202,46 @@ def sample_histograms(spark: SparkSession, source_dir: str, seed: int = 0) -> Da
     return result
 
 
+#: Customer columns whose shape is compared with the samples.
+SHAPED_COLUMNS = ["credit_score", "age", "tenure", "balance", "num_products", "has_card", "is_active", "estimated_salary"]
+#: Mean and deviation of the laws that the samples are drawn from.
+LAWS = {"exponential": (1.0, 1.0), "normal": (0.0, 1.0), "uniform": (0.5, math.sqrt(1 / 12))}
+
+
+def _standard_bin(z):
+    """Bin 0..100 of a standardised value: a tenth wide around -5, -4.9, ..., 5; the outer ones hold all beyond."""
+    return F.greatest(F.lit(0), F.least(F.lit(100), F.floor((z + 5.05) * 10))).cast("int")
+
+
+def sample_customer_comparison(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
+    """Which law does each customer column resemble: its standardised values binned beside the three samples.
+
+    A constant column is all 0; a column without values has no rows.
+    """
+    summary = profile.value_summary(load_customers(spark, source_dir), SHAPED_COLUMNS)
+    facts = profile.summary_moments(summary, SHAPED_COLUMNS).where("count > 0").select(
+        "column", "mean", F.col("count").alias("n"), (F.col("std") * F.sqrt((F.col("count") - 1) / F.col("count"))).alias("deviation")
+    )
+    facts = checkpointed(facts)  # one row for each column
+    z = F.when(F.col("deviation") > 0, (F.col("value") - F.col("mean")) / F.col("deviation")).otherwise(0.0)
+    found = summary.where("value IS NOT NULL").join(F.broadcast(facts), "column").groupBy("column", _standard_bin(z).alias("bin")).agg(
+        F.sum("rows").alias("rows")
+    )
+    bins = spark.range(101).select(F.col("id").cast("int").alias("bin"))
+    for name, n, _ in SAMPLE_PLAN:
+        mean, deviation = LAWS[name]
+        drawn = samples.draw(spark, name, n, 0.0, 1.0, seed).groupBy(_standard_bin((F.col("value") - mean) / deviation).alias("bin"))
+        density = drawn.agg((F.count("*") / (0.1 * n)).alias(f"{name}_density"))
+        bins = bins.join(density, "bin", "left").fillna(0.0, [f"{name}_density"])
+    # 101 bins for each column.
+    grid = facts.select("column", "n").join(F.broadcast(bins), how="inner")
+    rows = F.coalesce("rows", F.lit(0))
+    return grid.join(found, ["column", "bin"], "left").select(
+        "column", "bin", ((F.col("bin") * 10 - 505) / 100).alias("bin_lower"), ((F.col("bin") * 10 - 495) / 100).alias("bin_upper"),
+        rows.alias("rows"), (rows / (0.1 * F.col("n"))).alias("density"), *(f"{name}_density" for name in LAWS),
+    )
+
+
 def customer_statistics_run(spark: SparkSession, source_dir: str, seed: int = 1) -> DataFrame:
     """The statistics job end to end, each step's table written to shared storage.
 

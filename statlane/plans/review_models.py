@@ -19,8 +19,9 @@ from statlane.functions.splits import stratified_folds as assign_folds
 from statlane.functions.splits import train_test_split
 from statlane.models import linear, naive_bayes, neighbours
 from statlane.operators import metrics, text
-from statlane.plans.review_text import ReviewFeatures, build_features
+from statlane.plans.review_text import ReviewFeatures, build_features, stored_once
 from statlane.session import checkpointed, output_dir
+from statlane.sources.reviews import distinct_reviews
 from statlane.sources.versioned import write_table
 
 NB_ALPHA = 0.01
@@ -47,13 +48,30 @@ def _ml_vectors(f: ReviewFeatures) -> DataFrame:
     return cv.transform(f.stems).select("review_id", "features")
 
 
+def naive_bayes_model(f: ReviewFeatures) -> tuple[DataFrame, DataFrame]:
+    """Priors and log-likelihoods fitted on all labelled reviews, stored with the features until the reviews change."""
+    spark = f.reviews.sparkSession
+    priors, loglik = naive_bayes.fit(f.counts, _labelled(f), f.vocabulary, NB_ALPHA)
+    base = f"{f.folder}/naive_bayes_alpha{NB_ALPHA}"
+    return stored_once(spark, f"{base}/priors", lambda: priors), stored_once(spark, f"{base}/log_likelihoods", lambda: loglik)
+
+
 def naive_bayes_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     f = _features(spark, source_dir)
-    priors, loglik = naive_bayes.fit(f.counts, _labelled(f), f.vocabulary, NB_ALPHA)
-    base = output_dir(spark, source_dir, "naive_bayes")
-    priors = write_table(priors, f"{base}/priors")
-    loglik = write_table(loglik, f"{base}/log_likelihoods")
-    return naive_bayes.predict(f.reviews, f.counts, priors, loglik)
+    return naive_bayes.predict(f.reviews, f.counts, *naive_bayes_model(f))
+
+
+def restaurant_liked_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of liked reviews per restaurant; naive Bayes stands in for the label of a review that has none."""
+    f = _features(spark, source_dir)
+    unlabelled = f.reviews.where(F.col("liked").isNull())
+    predicted = naive_bayes.predict(unlabelled, f.counts, *naive_bayes_model(f)).select("review_id", "predicted")
+    reviews = distinct_reviews(spark, source_dir).select("review_id", "restaurant_id", "liked")
+    counts = reviews.join(predicted, "review_id", "left").groupBy("restaurant_id").agg(
+        F.count("*").alias("reviews"), F.count("liked").alias("labelled"), F.count_if(F.col("liked") == 1).alias("labelled_liked"),
+        F.count_if(F.coalesce("liked", "predicted") == 1).alias("liked_reviews"),
+    )
+    return counts.withColumn("liked_share", F.col("liked_reviews") / F.col("reviews"))
 
 
 def _folds(spark, source_dir, f: ReviewFeatures, seed: int = 1) -> DataFrame:
@@ -62,8 +80,6 @@ def _folds(spark, source_dir, f: ReviewFeatures, seed: int = 1) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, source_dir: str) -> DataFrame:
-    from statlane.sources.reviews import distinct_reviews
-
     labelled = distinct_reviews(spark, source_dir).where(F.col("liked").isNotNull()).select("review_id", "liked")
     return assign_folds(labelled, "review_id", "liked", 3, 1).select("review_id", "liked", "fold")
 

@@ -24,6 +24,7 @@ class ReviewFeatures:
     vocabulary: DataFrame
     counts: DataFrame
     stems: DataFrame | None = None
+    folder: str | None = None  # where they are stored
 
 
 #: Part of the stored features' names; raise it when a step of the text pipeline changes.
@@ -39,7 +40,8 @@ def reviews_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha1(repr(facts).encode()).hexdigest()[:16]
 
 
-def _stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored below ``path``; it is built and written if there is none yet."""
     stored = latest_version(spark, path)
     return write_table(build(), path) if stored is None else stored
 
@@ -62,12 +64,12 @@ def build_features(spark: SparkSession, source_dir: str, store: bool = True) ->
         vocabulary = text.fit_vocabulary(stemmed, VOCABULARY_SIZE)
         return ReviewFeatures(reviews, stemmed, vocabulary, text.term_counts(stemmed, vocabulary))
     base = output_dir(spark, source_dir, "review_features", reviews_fingerprint(spark, source_dir))
-    stems = _stored_once(spark, f"{base}/stems", lambda: text.stem_lists(reviews, stemmed_words()))
+    stems = stored_once(spark, f"{base}/stems", lambda: text.stem_lists(reviews, stemmed_words()))
     stemmed = stems.select("review_id", F.posexplode("stems").alias("pos", "stem"))
-    vocabulary = _stored_once(spark, f"{base}/vocabulary", lambda: text.fit_vocabulary(stemmed, VOCABULARY_SIZE))
-    counts = _stored_once(spark, f"{base}/term_counts", lambda: text.term_counts(stemmed, vocabulary))
-    labels = _stored_once(spark, f"{base}/labels", lambda: reviews.select("review_id", "liked"))
-    return ReviewFeatures(labels, stemmed, vocabulary, counts, stems)
+    vocabulary = stored_once(spark, f"{base}/vocabulary", lambda: text.fit_vocabulary(stemmed, VOCABULARY_SIZE))
+    counts = stored_once(spark, f"{base}/term_counts", lambda: text.term_counts(stemmed, vocabulary))
+    labels = stored_once(spark, f"{base}/labels", lambda: reviews.select("review_id", "liked"))
+    return ReviewFeatures(labels, stemmed, vocabulary, counts, stems, base)
 
 
 def _stop_words(spark, source_dir):
