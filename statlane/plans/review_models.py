@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from statlane.operators import metrics, text
 from statlane.plans.review_text import ReviewFeatures, build_features, stored_once
 from statlane.session import checkpointed, output_dir
 from statlane.sources.reviews import distinct_reviews
-from statlane.sources.versioned import write_table
+from statlane.sources.versioned import path_exists, write_table, write_text
 
 NB_ALPHA = 0.01
 K_NEIGHBOURS = 4
@@ -135,22 +135,38 @@ def random_forest_reviews(spark: SparkSession, source_dir: str, trees: int = 700
     """Forest of entropy trees on all labelled reviews; scores the unlabelled ones.
 
     Depth is MLlib's maximum (30).  A forest on a seeded 70% of the labelled
-    reviews comes first, and its accuracy on the others is written next to the model.
+    reviews comes first, and its accuracy on the others is written.
     """
     f = _features(spark, source_dir)
     vec = checkpointed(_ml_vectors(f))
-    split = checkpointed(train_test_split(_labelled(f).join(vec, "review_id"), "review_id", seed, 0.3))
+    split = checkpointed(train_test_split(_labelled(f), "review_id", seed, 0.3))
     base = output_dir(spark, source_dir, "random_forest", f"trees{trees}_seed{seed}")
     test = split.where(F.col("split") == "test")
-    trial = _forest(trees, seed).fit(split.where(F.col("split") == "train")).transform(test.drop("liked"))
+    trial = fitted_forest(f, split.where(F.col("split") == "train"), vec, trees, seed).transform(test.select("review_id").join(vec, "review_id"))
     _holdout_accuracy(spark, test, trial.select("review_id", F.col("prediction").cast("int").alias("predicted")), f"{base}/holdout_accuracy")
-    forest = _forest(trees, seed).fit(split)
-    forest.write().overwrite().save(f"{base}/model")
+    forest = fitted_forest(f, split, vec, trees, seed)
     unl = f.reviews.where(F.col("liked").isNull()).select("review_id").join(vec, "review_id")
     scored = forest.transform(unl).select("review_id", vector_to_array("probability")[1].alias("prob_liked"))
     return scored.select("review_id", "prob_liked", (F.col("prob_liked") > 0.5).cast("int").alias("predicted"))
 
 
+def fitted_forest(f: ReviewFeatures, train: DataFrame, vectors: DataFrame, trees: int, seed: int) -> RandomForestClassificationModel:
+    """Forest of the labelled reviews ``train``, saved with the features; jobs that train on the same reviews share it.
+
+    The rows are spread over all cores.  Bootstrap samples are drawn in each
+    part, so a cluster of another size grows slightly different trees.
+    """
+    spark = train.sparkSession
+    n, digest = train.agg(F.count("*"), F.bit_xor(F.xxhash64("review_id", "liked"))).first()
+    path = f"{f.folder}/forest_trees{trees}_seed{seed}_{n}_{(digest or 0) % 2**64:016x}"
+    if not path_exists(spark, f"{path}.done"):  # written last, so the model is complete when it is there
+        rows = train.select("review_id", "liked").join(vectors, "review_id")
+        rows = rows.repartition(spark.sparkContext.defaultParallelism, "review_id").sortWithinPartitions("review_id")
+        _forest(trees, seed).fit(checkpointed(rows)).write().overwrite().save(path)
+        write_text(spark, f"{path}.done", "")
+    return RandomForestClassificationModel.load(path)
+
+
 def _forest(trees: int, seed: int) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol="liked", numTrees=trees, impurity="entropy",

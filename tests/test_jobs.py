@@ -163,3 +163,26 @@ def test_comparison_reports_every_training_review(spark, folder):
     )
     again = metrics.classification_report(stored, "model")
     assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_forest_is_fitted_once(spark, folder, monkeypatch):
+    first = review_models.random_forest_reviews(spark, folder, trees=3).toPandas().set_index("review_id").sort_index()
+    assert first["prob_liked"].between(0, 1).all() and first["prob_liked"].nunique() > 2
+    assert first["predicted"].tolist() == (first["prob_liked"] > 0.5).astype(int).tolist()
+    accuracy = latest_version(spark, f"{output_dir(spark, folder, 'random_forest', 'trees3_seed1')}/holdout_accuracy").first()
+    assert accuracy["accuracy"] > 0.5
+    monkeypatch.setattr(review_models, "_forest", lambda *_: pytest.fail("fitted again"))
+    again = review_models.random_forest_reviews(spark, folder, trees=3).toPandas().set_index("review_id").sort_index()
+    pd.testing.assert_frame_equal(first, again)
+
+
+def test_best_classifier_labels_new_reviews(spark, folder, monkeypatch):
+    # A made-up report in which two models are equally accurate.
+    report = [("ridge_sag", "accuracy", 0.9), ("multinomial_nb_a001", "accuracy", 0.9), ("knn_4", "accuracy", 0.6), ("knn_4", "1", 0.95)]
+    table = spark.createDataFrame(report, "model string, row_label string, f1 double")
+    monkeypatch.setattr(review_comparison, "review_holdout_report", lambda *_: table)
+    got = review_comparison.review_best_classifier(spark, folder).toPandas().set_index("review_id")
+    reviews = pd.read_parquet(os.path.join(folder, "restaurant_reviews.parquet")).drop_duplicates("review_id").set_index("review_id")
+    assert set(got.index) == set(reviews.index[reviews["liked"].isna()]) and set(got["model"]) == {"multinomial_nb_a001"}
+    wanted = review_models.naive_bayes_reviews(spark, folder).toPandas().set_index("review_id")["predicted"]
+    assert got["predicted"].tolist() == wanted.reindex(got.index).tolist()
