@@ -9,6 +9,8 @@ runs around such a word can be one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from statlane.session import read_table
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Windows that are sent to all tasks at most.  A larger benchmark is joined by shuffling.
+#: Windows that are sent to all tasks at a time, about.  A larger benchmark takes several passes over the texts.
 SENT = 200_000
 
 
@@ -56,39 +58,39 @@ def find_windows(docs: DataFrame, windows: DataFrame, text_col: str = "text") ->
     text), ``hit`` (numbers of the words inside an occurrence, from 0) and
     ``items`` (ids of the items found).
     """
-    windows = stored(windows, "benchmark-windows")
+    windows = stored(windows.withColumn("hash", F.xxhash64("window")), "benchmark-windows")
     lengths = [row[0] for row in windows.select("length").distinct().collect()]  # ten values at most
     if not lengths:
         return docs.select(F.md5(text_col).alias("text_key"), F.array(F.lit(0)).alias("hit"), F.array(F.lit("")).alias("items")).limit(0)
     texts = docs.select(F.md5(text_col).alias("text_key"), words_of(F.col(text_col)).alias("words"))
-    longest = F.array_max(F.transform("window", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
-    known = windows.select(longest.alias("word")).distinct()
-    windows = windows.withColumn("hash", F.xxhash64("window"))
-    if windows.count() <= SENT:
-        windows = F.broadcast(windows)
-        texts = texts.withColumn("marks", F.array_intersect("words", F.lit([row[0] for row in known.collect()])))
-    else:
-        marks = texts.select("text_key", F.explode("words").alias("word")).join(known, "word")
-        texts = texts.join(marks.groupBy("text_key").agg(F.collect_set("word").alias("marks")), "text_key")
+    passes = -(-windows.count() // SENT)
+    parts = [windows.where(F.pmod("hash", F.lit(passes)) == k) for k in range(passes)] if passes > 1 else [windows]
+    found = reduce(DataFrame.unionByName, (_occurrences(texts, part, lengths) for part in parts))
+    covered = F.transform(F.sequence(F.lit(0), F.col("length") - 1), lambda k: F.col("place") + k)
+    return found.groupBy("text_key").agg(
+        F.array_distinct(F.flatten(F.collect_set(covered))).alias("hit"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+    )
 
+
+def _occurrences(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every place in ``texts`` (text_key, words) where one of ``windows`` occurs; they are sent to all tasks."""
+    longest = F.array_max(F.transform("window", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
+    known = [row[0] for row in windows.select(longest).distinct().collect()]
+    texts = texts.withColumn("marks", F.array_intersect("words", F.lit(known).cast("array<string>")))
     marked = F.filter(
         F.sequence(F.lit(0), F.size("words") - 1), lambda k: F.array_contains("marks", F.get("words", k))
     )
     around = F.flatten(F.transform(marked, lambda k: F.flatten(F.array(
         *(_runs(F.col("words"), F.greatest(k - (n - 1), F.lit(0)), k, F.lit(n)) for n in lengths)
     ))))
-    found = (
+    return (
         texts.where("size(marks) > 0")
         .select("text_key", F.explode(around).alias("found"))
         .select("text_key", "found.place", F.col("found.run").alias("run"), F.xxhash64("found.run").alias("hash"))
-        .join(windows, "hash")
+        .join(F.broadcast(windows), "hash")
         .where("run = window")
     )
-    covered = F.transform(F.sequence(F.lit(0), F.col("length") - 1), lambda k: F.col("place") + k)
-    return found.groupBy("text_key").agg(
-        F.array_distinct(F.flatten(F.collect_set(covered))).alias("hit"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
-    )
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id") -> DataFrame:
