@@ -84,9 +84,9 @@ def _occurrences(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> Da
     around = F.flatten(F.transform(marked, lambda k: F.flatten(F.array(
         *(_runs(F.col("words"), F.greatest(k - (n - 1), F.lit(0)), k, F.lit(n)) for n in lengths)
     ))))
+    # A condition on the rows instead would make Spark split every text twice.
     return (
-        texts.where("size(marks) > 0")
-        .select("text_key", F.explode(around).alias("found"))
+        texts.select("text_key", F.explode(F.when(F.size("marks") > 0, around)).alias("found"))
         .select("text_key", "found.place", F.col("found.run").alias("run"), F.xxhash64("found.run").alias("hash"))
         .join(F.broadcast(windows), "hash")
         .where("run = window")
