@@ -1,19 +1,25 @@
 """Structured Streaming jobs: review ingest, customer upsert, running term counts and live scoring.
 
-Every job reads its table as a file stream and writes through
-``foreachBatch`` into a stored table kept as one folder per micro-batch
-id.  A batch recomputes its output from the committed folders of earlier
-batches only and commits by writing a marker last, so a batch replayed
-after a crash overwrites its own folder and nothing is lost or counted
-twice.  Progress is kept in a checkpoint folder in shared storage; running
-the job again resumes after the last committed batch.  Each function runs
-the stream until the available input is consumed (``availableNow``) and
-returns the final stored table.
+Every job reads its table as a file stream, oldest files first and at most
+``max_files`` of them in a micro-batch, so a backlog is worked off in batches
+of bounded size.  A batch handles its own rows only: ids seen earlier are kept
+in Spark's state store (on disk, with RocksDB), and changes are written as one
+folder per batch beside the earlier ones.  A batch commits by writing a marker
+last, so one that is replayed after a crash overwrites its own folder and
+nothing is lost or counted twice.  Progress is kept in a checkpoint folder in
+shared storage; running the job again resumes after the last committed batch.
+Each function runs the stream until the available input is consumed
+(``availableNow``) and returns the final stored table.
+
+New files are looked for in ``<source_dir>/<table>.parquet``, or in the same
+place below ``arrivals`` where that is given; models are always fitted on the
+tables in ``source_dir``.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +27,31 @@ from pyspark.sql import functions as F
 from statlane.models import naive_bayes, network
 from statlane.operators import features as feat
 from statlane.operators import text
-from statlane.session import output_dir, read_table
+from statlane.session import checkpointed, output_dir, read_table
 from statlane.sources.customers import CUSTOMER_COLUMNS, latest_per_key
 from statlane.sources.reviews import REVIEW_COLUMNS
 from statlane.sources.versioned import latest_version, list_names, path_exists, read_text, write_text, write_version
 
+#: Most files that one micro-batch reads.
+MAX_FILES = 1000
+
+#: Every so many batches the merged table is written whole, so readers never merge more folders than that.
+#: It has to stay the same for as long as a stored table is used.
+WHOLE_EVERY = 32
+
 _MARK = "_COMMITTED"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int = MAX_FILES) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet`` as a file stream with the batch table's schema.
 
     A folder is streamed as is; a single file is addressed by a one-file
     glob, because the file source needs a folder as its base.
     """
     schema = read_table(spark, source_dir, name).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parque[t]")
 
 
@@ -49,43 +62,66 @@ class BatchTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _committed(self, before: int | None = None) -> list[int]:
-        ids = []
-        for name in list_names(self.spark, self.root):
-            if name.startswith("batch_") and path_exists(self.spark, f"{self.root}/{name}/{_MARK}"):
-                bid = int(name[len("batch_"):])
-                if before is None or bid < before:
-                    ids.append(bid)
-        return sorted(ids)
-
-    def read(self, schema: str, before: int | None = None, part: str = "data") -> DataFrame:
-        paths = [f"{self.root}/batch_{b:09d}/{part}" for b in self._committed(before)]
-        paths = [p for p in paths if path_exists(self.spark, p)]
+    def _committed(self, before: int | None = None, since_whole: bool = False) -> list[int]:
+        """Committed batches, newest first; with ``since_whole`` only back to one that holds the whole table."""
+        names = [n for n in list_names(self.spark, self.root) if n.startswith("batch_")]
+        found = []
+        for batch in sorted((int(n[len("batch_"):]) for n in names), reverse=True):
+            if (before is None or batch < before) and path_exists(self.spark, f"{self._folder(batch)}/{_MARK}"):
+                found.append(batch)
+                if since_whole and _holds_all(batch):
+                    break
+        return found
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch_{batch_id:09d}"
+
+    def _rows(self, batches: list[int], schema: str, part: str) -> DataFrame:
+        paths = [f"{self._folder(b)}/{part}" for b in batches]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def latest(self, schema: str, before: int | None = None, part: str = "data") -> DataFrame:
-        ids = self._committed(before)
-        path = f"{self.root}/batch_{ids[-1]:09d}/{part}" if ids else None
-        if path is None or not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+    def read(self, schema: str, part: str = "data") -> DataFrame:
+        """The rows of all committed batches."""
+        return self._rows(self._committed(), schema, part)
+
+    def merged(self, schema: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The table that ``merge`` makes of all changes written by :meth:`write_changes`."""
+        return merge(self._rows(self._committed(since_whole=True), schema, "data"))
 
     def write(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
-        folder = f"{self.root}/batch_{batch_id:09d}"
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        write_text(self.spark, f"{folder}/{_MARK}", str(batch_id))
-
-
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+            df.write.mode("overwrite").parquet(f"{self._folder(batch_id)}/{name}")
+        write_text(self.spark, f"{self._folder(batch_id)}/{_MARK}", str(batch_id))
+
+    def write_changes(
+        self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], **parts: DataFrame
+    ) -> None:
+        """Store a batch's own changes, or now and then the whole table with them merged in."""
+        if _holds_all(batch_id):
+            earlier = self._rows(self._committed(batch_id, since_whole=True), _schema_ddl(changes), "data")
+            changes = merge(earlier.unionByName(changes))
+        self.write(batch_id, {"data": changes, **parts})
+
+
+def _holds_all(batch_id: int) -> bool:
+    return (batch_id + 1) % WHOLE_EVERY == 0
+
+
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    conf = stream.sparkSession.conf
+    before = conf.get(_PROVIDER)
+    conf.set(_PROVIDER, _ROCKSDB)  # a query keeps the settings it was started with
+    try:
+        query = (
+            stream.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        conf.set(_PROVIDER, before)
     query.awaitTermination()
 
 
@@ -93,67 +129,68 @@ def _schema_ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def review_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append each arriving review_id once to the review table, however late or repeated."""
-    base = output_dir(spark, source_dir, "review_stream_ingest")
-    table = BatchTable(spark, f"{base}/table")
-    stream = stream_table(spark, source_dir, "restaurant_reviews").select(*REVIEW_COLUMNS)
-    ddl = _schema_ddl(stream)
+def _new_reviews(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    """Arriving reviews, each review_id once; ids are remembered for good, as repeats may come at any time."""
+    return stream_table(spark, folder, "restaurant_reviews", max_files).dropDuplicates(["review_id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(ddl, before=batch_id).select("review_id")
-        fresh = batch.dropDuplicates(["review_id"]).join(stored, "review_id", "left_anti")
-        table.write(batch_id, {"data": fresh})
 
-    _run(stream, handle, f"{base}/checkpoint")
-    return table.read(ddl).select(*REVIEW_COLUMNS)
+def review_stream_ingest(
+    spark: SparkSession, source_dir: str, arrivals: str | None = None, max_files: int = MAX_FILES
+) -> DataFrame:
+    """Append each arriving review_id once to the review table, however late or repeated."""
+    base = output_dir(spark, arrivals or source_dir, "review_stream_ingest")
+    table = BatchTable(spark, f"{base}/table")
+    stream = _new_reviews(spark, arrivals or source_dir, max_files).select(*REVIEW_COLUMNS)
+    _run(stream, lambda batch, batch_id: table.write(batch_id, {"data": batch}), f"{base}/checkpoint")
+    return table.read(_schema_ddl(stream))
 
 
-def customer_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_stream_upsert(
+    spark: SparkSession, source_dir: str, arrivals: str | None = None, max_files: int = MAX_FILES
+) -> DataFrame:
     """Keep the latest extract per customer as extracts stream in."""
-    base = output_dir(spark, source_dir, "customer_stream_upsert")
+    base = output_dir(spark, arrivals or source_dir, "customer_stream_upsert")
     table = BatchTable(spark, f"{base}/table")
-    stream = stream_table(spark, source_dir, "bank_customers").select(*CUSTOMER_COLUMNS)
-    ddl = _schema_ddl(stream)
+    stream = stream_table(spark, arrivals or source_dir, "bank_customers", max_files).select(*CUSTOMER_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = table.latest(ddl, before=batch_id)
-        table.write(batch_id, {"data": latest_per_key(current.unionByName(batch))})
+        table.write_changes(batch_id, latest_per_key(batch), latest_per_key)
 
     _run(stream, handle, f"{base}/checkpoint")
-    return table.latest(ddl).select(*CUSTOMER_COLUMNS)
+    return table.merged(_schema_ddl(stream), latest_per_key)
 
 
-def review_stream_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.sum("occurrences").alias("occurrences"), F.sum("reviews").alias("reviews"))
+
+
+def review_stream_term_counts(
+    spark: SparkSession, source_dir: str, arrivals: str | None = None, max_files: int = MAX_FILES
+) -> DataFrame:
     """Running stem occurrences and review counts over distinct arriving reviews."""
-    base = output_dir(spark, source_dir, "review_stream_term_counts")
+    base = output_dir(spark, arrivals or source_dir, "review_stream_term_counts")
     table = BatchTable(spark, f"{base}/table")
     words = text.load_stop_words(read_table(spark, source_dir, "stop_words"))
-    stream = stream_table(spark, source_dir, "restaurant_reviews").select("review_id", "review")
-    counts_ddl = "term string, occurrences bigint, reviews bigint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = table.read("review_id bigint", before=batch_id, part="seen")
-        fresh = batch.dropDuplicates(["review_id"]).join(seen, "review_id", "left_anti")
-        positions = text.token_positions(text.filtered_tokens(fresh, words))
+        positions = text.token_positions(text.filtered_tokens(checkpointed(batch), words))
         stemmed = text.stemmed_positions(positions, text.stem_table(positions))
         per_review = (
             stemmed.where(F.length("stem") >= 2)
             .groupBy("review_id", F.col("stem").alias("term"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        delta = per_review.groupBy("term").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("reviews"))
-        previous = table.latest(counts_ddl, before=batch_id, part="counts")
-        merged = previous.unionByName(delta).groupBy("term").agg(
-            F.sum("occurrences").alias("occurrences"), F.sum("reviews").alias("reviews")
-        )
-        table.write(batch_id, {"seen": fresh.select("review_id"), "counts": merged})
+        counts = per_review.groupBy("term").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("reviews"))
+        table.write_changes(batch_id, counts, _summed)
 
+    stream = _new_reviews(spark, arrivals or source_dir, max_files).select("review_id", "review")
     _run(stream, handle, f"{base}/checkpoint")
-    return table.latest(counts_ddl, part="counts")
+    return table.merged("term string, occurrences bigint, reviews bigint", _summed)
 
 
-def review_stream_nb_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_stream_nb_scoring(
+    spark: SparkSession, source_dir: str, arrivals: str | None = None, max_files: int = MAX_FILES
+) -> DataFrame:
     """Score arriving reviews once each with the naive Bayes model fitted in batch beforehand.
 
     The first start fits and stores the model; later starts load it, so that
@@ -162,7 +199,7 @@ def review_stream_nb_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     from statlane.plans.review_models import NB_ALPHA
     from statlane.plans.review_text import build_features
 
-    base = output_dir(spark, source_dir, "review_stream_nb_scoring")
+    base = output_dir(spark, arrivals or source_dir, "review_stream_nb_scoring")
     parts = ["vocabulary", "priors", "log_likelihoods"]
     model = [latest_version(spark, f"{base}/model/{part}") for part in parts]
     if model[-1] is None:  # written last, so the others are complete when it is there
@@ -173,22 +210,23 @@ def review_stream_nb_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     vocabulary, priors, loglik = model
     words = text.load_stop_words(read_table(spark, source_dir, "stop_words"))
     table = BatchTable(spark, f"{base}/table")
-    ddl = "review_id bigint, predicted int, prob_liked double"
-    stream = stream_table(spark, source_dir, "restaurant_reviews").select("review_id", "review")
+    stream = _new_reviews(spark, arrivals or source_dir, max_files).select("review_id", "review")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(ddl, before=batch_id).select("review_id")
-        fresh = batch.dropDuplicates(["review_id"]).join(stored, "review_id", "left_anti")
+        fresh = checkpointed(batch)
         positions = text.token_positions(text.filtered_tokens(fresh, words))
         stemmed = text.stemmed_positions(positions, text.stem_table(positions))
         counts = text.term_counts(stemmed, vocabulary)
         table.write(batch_id, {"data": naive_bayes.predict(fresh.select("review_id"), counts, priors, loglik)})
 
     _run(stream, handle, f"{base}/checkpoint")
-    return table.read(ddl)
+    return table.read("review_id bigint, predicted int, prob_liked double")
 
 
-def customer_stream_churn_scoring(spark: SparkSession, source_dir: str, seed: int = 1, epochs: int = 100) -> DataFrame:
+def customer_stream_churn_scoring(
+    spark: SparkSession, source_dir: str, seed: int = 1, epochs: int = 100, arrivals: str | None = None,
+    max_files: int = MAX_FILES,
+) -> DataFrame:
     """Score arriving customer extracts with the fitted churn model; keep each customer's latest score.
 
     The first start stores the encoding, scaler and weights; later starts load
@@ -198,7 +236,7 @@ def customer_stream_churn_scoring(spark: SparkSession, source_dir: str, seed: in
     """
     from statlane.plans import churn
 
-    base = output_dir(spark, source_dir, "customer_stream_churn_scoring")
+    base = output_dir(spark, arrivals or source_dir, "customer_stream_churn_scoring")
     weights = latest_version(spark, f"{base}/model/weights")
     settings = latest_version(spark, f"{base}/model/settings")
     if settings is None:  # written last, so the weights are complete when it is there
@@ -214,7 +252,7 @@ def customer_stream_churn_scoring(spark: SparkSession, source_dir: str, seed: in
 
     table = BatchTable(spark, f"{base}/table")
     ddl = "customer_id bigint, extracted_at timestamp_ntz, probability double, predicted int"
-    stream = stream_table(spark, source_dir, "bank_customers")
+    stream = stream_table(spark, arrivals or source_dir, "bank_customers", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         complete = batch.where(~feat.missing_any(batch, churn.FEATURE_SOURCE))
@@ -227,8 +265,7 @@ def customer_stream_churn_scoring(spark: SparkSession, source_dir: str, seed: in
         scored = network.with_probability(feats, params, "scaled", "probability").select(
             "customer_id", "extracted_at", "probability", (F.col("probability") > 0.5).cast("int").alias("predicted")
         )
-        current = table.latest(ddl, before=batch_id)
-        table.write(batch_id, {"data": latest_per_key(current.unionByName(scored)), "unscored": complete.where(~known)})
+        table.write_changes(batch_id, latest_per_key(scored), latest_per_key, unscored=complete.where(~known))
 
     _run(stream, handle, f"{base}/checkpoint")
-    return table.latest(ddl)
+    return table.merged(ddl, latest_per_key)
