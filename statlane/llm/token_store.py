@@ -6,6 +6,7 @@ in ascending order of their ids:
 =========== ============================================================
 ``shard``    number of the file run; shards follow one another in id order
 ``block``    number of the block within its shard
+``before``   token ids in the shard's earlier blocks
 ``first_id`` id of the block's first document
 ``last_id``  id of its last document
 ``doc_ids``  ids of the block's documents
@@ -88,13 +89,14 @@ def write_store(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, block, n, held, names, sizes = TaskContext.get().partitionId(), 0, 0, [], [], []
+        shard, block, before, n, held, names, sizes = TaskContext.get().partitionId(), 0, 0, 0, [], [], []
         id_type = None
 
         def row() -> pa.RecordBatch:
             return pa.record_batch({
                 "shard": pa.array([shard], pa.int32()),
                 "block": pa.array([block], pa.int32()),
+                "before": pa.array([before], pa.int64()),
                 "first_id": pa.array(names[:1], id_type),
                 "last_id": pa.array(names[-1:], id_type),
                 "doc_ids": pa.array([names], pa.list_(id_type)),
@@ -114,7 +116,7 @@ def write_store(
                     n += sizes[-1]
                     if n >= BLOCK:
                         yield row()
-                        block, n, held, names, sizes = block + 1, 0, [], [], []
+                        block, before, n, held, names, sizes = block + 1, before + n, 0, [], [], []
         if names:
             yield row()
 
@@ -124,7 +126,7 @@ def write_store(
         .sortWithinPartitions("id")
         .mapInArrow(
             blocks,
-            f"shard int, block int, first_id {kind}, last_id {kind}, doc_ids array<{kind}>, "
+            f"shard int, block int, before bigint, first_id {kind}, last_id {kind}, doc_ids array<{kind}>, "
             "offsets array<bigint>, bits int, payload binary",
         )
         .write.option("compression", "uncompressed")
@@ -135,38 +137,28 @@ def write_store(
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a store: ``doc_id, start, ids``; ``start`` counts the ids of all documents before it."""
     blocks = spark.read.parquet(folder)
-    sizes = blocks.groupBy("shard").agg(F.sum(F.element_at("offsets", -1)).alias("ids"))
+    sizes = blocks.groupBy("shard").agg(F.max(F.col("before") + F.element_at("offsets", -1)).alias("ids"))
     # One row for each shard, however many documents there are.
-    before = sizes.select(
-        "shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("before_shard")
-    )
-    inside = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        blocks.select("shard", "block", F.element_at("offsets", -1).alias("ids"))
-        .withColumn("before_block", F.coalesce(F.sum("ids").over(inside), F.lit(0)))
-        .join(before, "shard")
-        .select("shard", "block", (F.col("before_shard") + F.col("before_block")).alias("start"))
-    )
+    earlier = sizes.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("earlier"))
     kind = blocks.schema["first_id"].dataType.simpleString()
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, block, names, offsets, bits, payload in zip(*(c.to_pylist() for c in batch.columns)):
+            for shard, before, names, offsets, bits, payload in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = unpack(payload, bits, 0, offsets[-1])
                 n = len(names)
                 yield pa.record_batch({
                     "shard": pa.array([shard] * n, pa.int32()),
-                    "block": pa.array([block] * n, pa.int32()),
                     "doc_id": pa.array(names, batch.column(2).type.value_type),
-                    "before": pa.array(offsets[:-1], pa.int64()),
+                    "before": pa.array([before + k for k in offsets[:-1]], pa.int64()),
                     "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32))),
                 })
 
-    unpacked = blocks.select("shard", "block", "doc_ids", "offsets", "bits", "payload").mapInArrow(
-        documents, f"shard int, block int, doc_id {kind}, before bigint, ids array<int>"
+    unpacked = blocks.select("shard", "before", "doc_ids", "offsets", "bits", "payload").mapInArrow(
+        documents, f"shard int, doc_id {kind}, before bigint, ids array<int>"
     )
-    return unpacked.join(F.broadcast(starts), ["shard", "block"]).select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"), "ids"
+    return unpacked.join(F.broadcast(earlier), "shard").select(
+        "doc_id", (F.col("earlier") + F.col("before")).alias("start"), "ids"
     )
 
 

@@ -68,7 +68,9 @@ def test_stored_documents_are_read_by_id(spark, docs, tmp_path, monkeypatch):
     folder = str(tmp_path / "store")
     token_store.write_store(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
     assert spark.read.parquet(folder).count() > 2
-    everything = [(r["doc_id"], r["ids"]) for r in token_store.read_store(spark, folder).collect()]
+    stored = sorted(token_store.read_store(spark, folder).collect(), key=lambda r: r["start"])
+    assert [r["start"] for r in stored] == [sum(len(r["ids"]) for r in stored[:k]) for k in range(len(stored))]
+    everything = [(r["doc_id"], r["ids"]) for r in stored]
     for wanted in ([7], [1, 5, 8, 99, None], range(100), [99], []):
         found = [(r["doc_id"], r["ids"]) for r in token_store.read_documents(spark, folder, wanted).collect()]
         assert sorted(found) == sorted(x for x in everything if x[0] is not None and x[0] in wanted)
