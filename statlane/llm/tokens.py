@@ -8,7 +8,7 @@ import unicodedata
 import numpy as np
 
 #: Distinct words that a worker remembers before it starts anew.
-WORDS = 1_100_000
+WORDS = 650_000
 
 _CLOSING = ".,;:!?"
 
