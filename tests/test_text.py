@@ -89,6 +89,20 @@ def test_corpus_and_counts_match_python(spark):
     assert counts == brute
 
 
+def test_stems_are_made_where_the_texts_are(spark):
+    tokens = text.filtered_tokens(spark.createDataFrame(REVIEWS, "review_id long, review string"), STOP)
+    stems = text.stem_lists(tokens)
+    assert {r["review_id"]: r["stems"] for r in stems.collect()} == {
+        r["review_id"]: [stem(t) for t in r["tokens"]] for r in tokens.collect()
+    }
+
+
+def test_term_counts_move_no_words_between_tasks(spark, data_root):
+    stemmed = review_text.build_features(spark, os.path.join(data_root, "sf0.001"), store=False).stemmed
+    plan = stemmed._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1  # to find repeated deliveries
+
+
 def test_sparse_vectors_sorted(spark):
     counts = spark.createDataFrame([(1, 5, 2), (1, 0, 1), (2, 3, 4)], "review_id long, term_id int, tf int")
     got = {r["review_id"]: (r["terms"], r["tfs"]) for r in text.sparse_vectors(counts).collect()}
