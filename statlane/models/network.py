@@ -5,8 +5,8 @@ al. 2010): rows are hashed into shards of bounded size, each epoch every
 shard runs mini-batch Adam over its own reshuffled rows starting from the
 shared weights, and the driver averages weights and optimiser moments by
 shard row count.  Only the 121 parameters and their optimiser state travel
-between driver and executors.  Shard data is partitioned once and
-checkpointed, so epochs do not reshuffle it.  After every epoch the state
+between driver and executors.  Shard data is packed once and checkpointed,
+so epochs neither reshuffle nor convert it.  After every epoch the state
 is written to shared storage, and a restarted fit resumes from the last
 finished epoch.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,9 @@ from statlane.sources.versioned import list_names, read_text, write_text
 
 ADAM = {"rate": 1e-3, "beta1": 0.9, "beta2": 0.999, "eps": 1e-7}
 
+#: Shards that one task trains side by side.
+TOGETHER = 8
+
 
 def init_params(layers: list[int], seed: int) -> list[dict]:
     """Glorot-uniform weights, zero biases."""
@@ -57,81 +61,91 @@ def _unflatten(vec: np.ndarray, layers: list[int]) -> list[dict]:
     return out
 
 
-def forward(params: list[dict], x: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    acts = [x]
-    h = x
-    for i, p in enumerate(params):
-        z = h @ p["W"] + p["b"]
-        h = 1.0 / (1.0 + np.exp(-z)) if i == len(params) - 1 else np.maximum(z, 0.0)
-        acts.append(h)
-    return h[:, 0], acts
-
-
-def gradients(params: list[dict], x: np.ndarray, y: np.ndarray) -> list[dict]:
-    """Gradient of mean binary cross-entropy."""
-    prob, acts = forward(params, x)
-    delta = ((prob - y) / len(y))[:, None]
-    grads = [None] * len(params)
-    for i in range(len(params) - 1, -1, -1):
-        grads[i] = {"W": acts[i].T @ delta, "b": delta.sum(axis=0)}
-        if i > 0:
-            delta = (delta @ params[i]["W"].T) * (acts[i] > 0)
-    return grads
-
+def local_epochs(
+    state: dict, layers: list[int], rows: list[tuple[np.ndarray, np.ndarray]], batch: int, seeds: list,
+) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """One pass of mini-batch Adam over each shard (x, y) of ``rows`` in its own seeded order, from the same state.
+
+    The shards take each step side by side, which costs little more than the
+    step of one.  Returns parameters, moments and the number of steps of each.
+    """
+    sizes = np.array([len(y) for _, y in rows])
+    by_size = np.argsort(-sizes, kind="stable")
+    x, y = np.zeros((len(rows), sizes.max(), layers[0])), np.zeros((len(rows), sizes.max()))
+    share = np.full(y.shape, np.inf)  # rows in the mini-batch; endless where a shorter shard has no row, so that it adds nothing
+    for place, k in enumerate(by_size):
+        order, n = np.random.default_rng(seeds[k]).permutation(sizes[k]), sizes[k]
+        x[place, :n], y[place, :n] = rows[k][0][order], rows[k][1][order]
+        share[place, :n] = np.minimum(batch, n - np.arange(n) // batch * batch)
+    flat, m, v = (np.tile(np.array(state[name]), (len(rows), 1)) for name in ("params", "m", "v"))
+    grad = np.zeros_like(flat)
+
+    def by_layer(values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        views, pos = [], 0
+        for fan_in, fan_out in zip(layers[:-1], layers[1:]):
+            end = pos + fan_in * fan_out
+            views.append((values[:, pos:end].reshape(-1, fan_in, fan_out), values[:, None, end : end + fan_out]))
+            pos = end + fan_out
+        return views
 
-def mean_log_loss(params: list[dict], x: np.ndarray, y: np.ndarray, eps: float = 1e-7) -> float:
-    p = np.clip(forward(params, x)[0], eps, 1 - eps)
-    return float(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
-
-
-def local_epoch(vec, m, v, t, layers, x, y, batch, seed):
-    """One pass of mini-batch Adam over (x, y) in a seeded order; returns new state."""
-    params = _unflatten(vec, layers)
-    m, v = m.copy(), v.copy()
-    order = np.random.default_rng(seed).permutation(len(y))
     b1, b2, eps, rate = ADAM["beta1"], ADAM["beta2"], ADAM["eps"], ADAM["rate"]
-    flat = _flatten(params)
-    for start in range(0, len(y), batch):
-        idx = order[start:start + batch]
-        g = _flatten(gradients(_unflatten(flat, layers), x[idx], y[idx]))
+    t, busy = int(state["t"]), 0
+    for start in range(0, sizes.max(), batch):
+        if busy != (now := int((sizes > start).sum())):
+            busy = now
+            params, grads = by_layer(flat[:busy]), by_layer(grad[:busy])
+        acts = [x[:busy, start : start + batch]]
+        for w, b in params:
+            z = acts[-1] @ w + b
+            acts.append(np.maximum(z, 0.0) if len(acts) < len(params) else 1.0 / (1.0 + np.exp(-z)))
+        delta = ((acts[-1][:, :, 0] - y[:busy, start : start + batch]) / share[:busy, start : start + batch])[:, :, None]
+        for i in range(len(params) - 1, -1, -1):
+            np.matmul(acts[i].transpose(0, 2, 1), delta, out=grads[i][0])
+            np.sum(delta, axis=1, keepdims=True, out=grads[i][1])
+            if i:
+                delta = (delta @ params[i][0].transpose(0, 2, 1)) * (acts[i] > 0)
         t += 1
-        m = b1 * m + (1 - b1) * g
-        v = b2 * v + (1 - b2) * g * g
-        step = rate * math.sqrt(1 - b2 ** t) / (1 - b1 ** t)
-        flat = flat - step * m / (np.sqrt(v) + eps)
-    return flat, m, v, t
-
-
-
-
-def _shard_trainer(state: dict, layers: list[int], batch: int, seed: int, epoch: int):
-    vec = np.array(state["params"])
-    m0 = np.array(state["m"])
-    v0 = np.array(state["v"])
-    t0 = int(state["t"])
-
-    def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("key", kind="mergesort")
-        x = np.array(pdf["x"].tolist(), dtype=float)
-        y = pdf["y"].to_numpy(dtype=float)
-        shard = int(pdf["shard"].iloc[0])
-        flat, m, v, t = local_epoch(vec, m0, v0, t0, layers, x, y, batch, [seed, epoch, shard])
-        n = float(len(y))
+        g = grad[:busy]
+        m[:busy] = b1 * m[:busy] + (1 - b1) * g
+        v[:busy] = b2 * v[:busy] + (1 - b2) * g * g
+        flat[:busy] -= rate * math.sqrt(1 - b2 ** t) / (1 - b1 ** t) * m[:busy] / (np.sqrt(v[:busy]) + eps)
+    place = np.argsort(by_size)
+    return [(flat[p], m[p], v[p], math.ceil(n / batch)) for p, n in zip(place, sizes)]
+
+
+def _trainer(state: dict, layers: list[int], batch: int, seed: int, epoch: int):
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [row for some in batches for row in zip(some["shard"], some["x"], some["y"])]
+        if not held:
+            return
+        rows = [(np.frombuffer(x).reshape(-1, layers[0]), np.frombuffer(y)) for _, x, y in held]
+        found = local_epochs(state, layers, rows, batch, [[seed, epoch, int(shard)] for shard, _, _ in held])
         # Row-weighted parameters and Adam moments, then the row count and the steps taken.
-        return pd.DataFrame({"vals": [np.concatenate([flat * n, m * n, v * n, [n, float(t - t0)]]).tolist()]})
+        yield pd.DataFrame({"vals": [
+            np.concatenate([flat * len(y), m * len(y), v * len(y), [len(y), steps]]).tolist()
+            for (_, y), (flat, m, v, steps) in zip(rows, found)
+        ]})
 
     return train
 
 
+def _packed(shard: pd.DataFrame) -> pd.DataFrame:
+    """One row for a shard: its features and labels in order of the key, as bytes of doubles."""
+    shard = shard.sort_values("key", kind="mergesort")
+    x, y = np.array(shard["x"].tolist(), dtype=float), shard["y"].to_numpy(dtype=float)
+    return pd.DataFrame({"shard": shard["shard"].iloc[:1], "x": [x.tobytes()], "y": [y.tobytes()]})
+
+
 def prepare_shards(rows: DataFrame, key: str, features: str, label: str, shard_rows: int, seed: int) -> DataFrame:
-    """Hash rows into shards of about ``shard_rows`` rows, partitioned by shard and checkpointed."""
+    """Hash rows into shards of about ``shard_rows`` rows, one packed row each, checkpointed with some in each partition."""
     n = rows.count()
     shards = max(1, math.ceil(n / shard_rows))
     keyed = rows.select(
         F.col(key).cast("long").alias("key"), F.col(features).alias("x"), F.col(label).cast("double").alias("y"),
-        F.pmod(hash_bits(seed, F.col(key), stream="shard"), F.lit(shards)).alias("shard"),
+        F.pmod(hash_bits(seed, F.col(key), stream="shard"), F.lit(shards)).cast("int").alias("shard"),
     )
-    return checkpointed(keyed.repartition(shards, "shard"))
+    packed = keyed.groupBy("shard").applyInPandas(_packed, "shard int, x binary, y binary")
+    return checkpointed(packed.repartitionById(math.ceil(shards / TOGETHER), F.floor(F.col("shard") / TOGETHER).cast("int")))
 
 
 def fit(
@@ -150,8 +164,7 @@ def fit(
         return _unflatten(np.array(state["params"]), layers)
     shards = prepare_shards(rows, key, features, label, shard_rows, seed)
     for epoch in range(state["epoch"], epochs):
-        trainer = _shard_trainer(state, layers, batch, seed, epoch)
-        sums, maxima = pooled(shards.groupBy("shard").applyInPandas(trainer, SHARD_RESULT))
+        sums, maxima = pooled(shards.mapInPandas(_trainer(state, layers, batch, seed, epoch), SHARD_RESULT))
         size = (len(sums) - 2) // 3
         total = sums[-2]
         state = {
