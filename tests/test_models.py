@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statlane.functions.splits import stratified_folds, train_test_split
-from statlane.models import naive_bayes, neighbours
+from statlane.models import forest, naive_bayes, neighbours
 
 WIDTH = 12
 
@@ -171,3 +171,38 @@ def test_stratified_folds_balance_classes(spark):
     per = got.groupby(["y", "fold"]).size().unstack()
     assert (per.max(axis=1) - per.min(axis=1)).max() <= 1
     assert pd.Series(got["k"]).is_unique
+
+
+def test_forest_learns_and_does_not_depend_on_partitions(spark):
+    """A made-up rule over 40 terms: liked where term 3 comes twice, or else where term 5 is there."""
+    rng = np.random.default_rng(3)
+    counts = rng.poisson(0.7, (3000, 40))
+    liked = (counts[:, 3] >= 2) | ((counts[:, 3] < 2) & (counts[:, 5] >= 1))
+    rows = [(i, int(y), np.flatnonzero(x).tolist(), x[x > 0].tolist()) for i, (x, y) in enumerate(zip(counts, liked))]
+    table = spark.createDataFrame(rows, "review_id long, liked int, terms array<int>, tfs array<int>")
+    train, held = table.where("review_id < 2000"), table.where("review_id >= 2000")
+    found = []
+    for parts in (1, 5):
+        trees = forest.grown(train.repartition(parts), 40, 45, 7).localCheckpoint()
+        assert sorted(r["tree"] for r in trees.select("tree").collect()) == [*range(45)]
+        found.append({r["review_id"]: r["prob_liked"] for r in forest.scores(trees, held.repartition(parts), 40, 45).collect()})
+    assert found[0] == found[1] and set(found[0]) == set(range(2000, 3000))
+    assert np.mean([(found[0][i] > 0.5) == liked[i] for i in range(2000, 3000)]) > 0.95
+
+
+def test_leaves_hold_the_share_of_their_rows():
+    """Each leaf's share is that of the bootstrap sample's rows which the splits send there."""
+    rng = np.random.default_rng(4)
+    counts, liked = rng.poisson(1, (500, 12)), rng.integers(0, 2, 500)
+    row, term = np.nonzero(counts)
+    nodes = forest.grown_tree(row, term, counts[row, term], liked, 12, 1, 0)
+    weight = np.random.default_rng([1, 0]).poisson(1, 500)
+    sums = {}
+    for x, y, w in zip(counts, liked, weight):
+        at = 0
+        while nodes["term"][at] >= 0:
+            at = nodes["child"][at] + (x[nodes["term"][at]] >= nodes["least"][at])
+        sums[at] = sums.get(at, 0) + np.array([w * y, w])
+    assert len(sums) > 50
+    for leaf, (ones, total) in sums.items():
+        assert total == 0 or nodes["share"][leaf] == pytest.approx(ones / total)
