@@ -206,3 +206,18 @@ def test_leaves_hold_the_share_of_their_rows():
     assert len(sums) > 50
     for leaf, (ones, total) in sums.items():
         assert total == 0 or nodes["share"][leaf] == pytest.approx(ones / total)
+
+
+def test_stems_are_scored_like_counts(spark):
+    """Repeated, unknown and missing stems give the same scores either way."""
+    vocabulary = spark.createDataFrame([("bad", 0), ("good", 1), ("soup", 2)], "term string, term_id int")
+    lists = {1: ["good", "soup", "good"], 2: ["bad", "x"], 3: [], 4: ["x"], 5: ["soup", "bad", "good", "bad"], 6: ["good"]}
+    stems = spark.createDataFrame([*lists.items()], "review_id long, stems array<string>")
+    ids = {"bad": 0, "good": 1, "soup": 2}
+    rows = [(i, ids[w], found.count(w)) for i, found in lists.items() for w in sorted({*found} & {*ids})]
+    counts = spark.createDataFrame(rows, "review_id long, term_id int, tf int")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (5, 0), (6, 1), (3, 1)], "review_id long, liked int")
+    model = naive_bayes.fit(counts, labels, vocabulary)
+    wanted = {r["review_id"]: (r["predicted"], pytest.approx(r["prob_liked"])) for r in naive_bayes.predict(stems, counts, *model).collect()}
+    got = {r["review_id"]: (r["predicted"], r["prob_liked"]) for r in naive_bayes.stem_scorer(vocabulary, *model)(stems).collect()}
+    assert len(got) == 6 and got == wanted
