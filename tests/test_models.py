@@ -115,6 +115,12 @@ def test_distant_lengths_are_not_searched(spark):
     assert bands.blocks > 20 and met < 0.5 * 100 * bands.blocks
 
 
+def test_blocks_are_as_large_as_a_task_can_hold(spark):
+    """Each query is copied to every block that can matter to it, so that many small blocks would fill the disk."""
+    held = spark.range(100_000).select((F.col("id") % 5).cast("double").alias("norm"), F.col("id").cast("string").alias("vector"))
+    assert neighbours.LengthBands(held).blocks <= 5
+
+
 def test_cells_hold_most_neighbours(spark):
     """Nine in ten true neighbours lie in the probed cells, which hold a small part of all rows."""
     rng = np.random.default_rng(8)
