@@ -103,6 +103,19 @@ def test_term_counts_move_no_words_between_tasks(spark, data_root):
     assert "Join" not in plan and plan.count("Exchange") == 1  # to find repeated deliveries
 
 
+def test_counting_moves_no_rows(spark):
+    """Count vectors are those of the counted terms, and are made without a shuffle; labels come along."""
+    vocabulary = spark.createDataFrame([("bad", 0), ("good", 1), ("soup", 2)], "term string, term_id int")
+    rows = [(1, 1, ["soup", "good", "soup"]), (2, None, []), (3, 0, ["x"]), (4, 0, ["bad", "x", "soup", "bad", "bad"])]
+    stems = spark.createDataFrame(rows, "review_id long, liked int, stems array<string>")
+    vectors = text.count_vectors(stems, vocabulary)
+    assert "Exchange" not in vectors._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, vectors.collect())) == [(1, 1, [1, 2], [1, 2]), (2, None, [], []), (3, 0, [], []), (4, 0, [0, 2], [3, 1])]
+    counted = text.term_counts(text.listed_positions(stems), vocabulary)
+    assert sorted(map(tuple, text.listed_counts(vectors).collect())) == sorted(map(tuple, counted.collect()))
+    assert text.count_vectors(stems, vocabulary.limit(0)).where(F.size("terms") > 0).isEmpty()
+
+
 def test_sparse_vectors_sorted(spark):
     counts = spark.createDataFrame([(1, 5, 2), (1, 0, 1), (2, 3, 4)], "review_id long, term_id int, tf int")
     got = {r["review_id"]: (r["terms"], r["tfs"]) for r in text.sparse_vectors(counts).collect()}
