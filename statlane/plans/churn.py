@@ -17,8 +17,8 @@ from statlane.functions.splits import train_test_split
 from statlane.models import network
 from statlane.operators import features as feat
 from statlane.operators import metrics
-from statlane.session import output_dir
-from statlane.sources.customers import current_customers
+from statlane.session import checkpointed, output_dir
+from statlane.sources.customers import latest_per_key, load_customers
 from statlane.sources.versioned import latest_version, read_text, write_table, write_text
 
 LAYERS_HIDDEN = [6, 6, 1]
@@ -26,6 +26,15 @@ NUMERIC_AFTER_GENDER = ["age", "tenure", "balance", "num_products", "has_card",
 FEATURE_SOURCE = ["credit_score", "geography", "gender"] + NUMERIC_AFTER_GENDER
 
 
+def churn_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's latest extract, with the columns that the churn jobs read.
+
+    They are found once, as encoders, features and splits all go over them.
+    """
+    extracts = load_customers(spark, source_dir)
+    return checkpointed(latest_per_key(extracts.select("customer_id", "extracted_at", *FEATURE_SOURCE, "exited")))
+
+
 def _levels(cur: DataFrame, col: str) -> list[str]:
     """The fitted levels of a categorical column (a handful of values) in code order."""
     return [r["level"] for r in feat.fit_levels(cur, col).orderBy("code").collect()]
@@ -76,7 +85,7 @@ def feature_rows(rows: DataFrame, enc: ChurnEncoding, keys: tuple[str, ...] = ("
 
 
 def churn_label_encode(spark: SparkSession, source_dir: str) -> DataFrame:
-    cur = current_customers(spark, source_dir)
+    cur = churn_customers(spark, source_dir)
     geo = feat.fit_levels(cur, "geography")
     gen = feat.fit_levels(cur, "gender")
     out = feat.label_encode(cur, "geography", geo, "geography_code")
@@ -85,18 +94,18 @@ def churn_label_encode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
-    cur = current_customers(spark, source_dir)
+    cur = churn_customers(spark, source_dir)
     return feat.one_hot_long(cur, "customer_id", "geography", feat.fit_levels(cur, "geography"))
 
 
 def churn_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    cur = current_customers(spark, source_dir)
+    cur = churn_customers(spark, source_dir)
     return feature_rows(cur, ChurnEncoding.fit(cur))
 
 
 def _split_rows(spark, source_dir, seed):
     """Feature rows with their split, stored once per seed."""
-    cur = current_customers(spark, source_dir)
+    cur = churn_customers(spark, source_dir)
     enc = ChurnEncoding.fit(cur)
     base = output_dir(spark, source_dir, "churn", f"seed{seed}")
     write_text(spark, f"{base}/encoding.json", enc.to_json())

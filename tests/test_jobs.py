@@ -82,6 +82,11 @@ def test_encodings(spark, folder, current, features):
     assert matrix["label"].tolist() == current.loc[features.index, "exited"].tolist()
 
 
+def test_churn_jobs_find_current_customers_once(spark, folder):
+    plan = churn.churn_feature_matrix(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "surname" not in plan
+
+
 def test_churn_job_from_scaling_to_metrics(spark, folder, features, current):
     scaled = by_id(churn.churn_standard_scale(spark, folder), "split", "scaled")
     train = features[(scaled["split"] == "train").to_numpy()]
