@@ -32,7 +32,7 @@ from statlane.sources.versioned import list_names, read_text, write_text
 
 ADAM = {"rate": 1e-3, "beta1": 0.9, "beta2": 0.999, "eps": 1e-7}
 
-#: Shards that one task trains side by side.
+#: Most shards that one task trains side by side.
 TOGETHER = 8
 
 
@@ -145,7 +145,10 @@ def prepare_shards(rows: DataFrame, key: str, features: str, label: str, shard_r
         F.pmod(hash_bits(seed, F.col(key), stream="shard"), F.lit(shards)).cast("int").alias("shard"),
     )
     packed = keyed.groupBy("shard").applyInPandas(_packed, "shard int, x binary, y binary")
-    return checkpointed(packed.repartitionById(math.ceil(shards / TOGETHER), F.floor(F.col("shard") / TOGETHER).cast("int")))
+    # Tasks fill the cluster before they take more shards each.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, cores * math.ceil(shards / (TOGETHER * cores)))
+    return checkpointed(packed.repartitionById(tasks, F.pmod("shard", F.lit(tasks))))
 
 
 def fit(

@@ -22,3 +22,9 @@ def test_network_rows_are_packed_once_for_all_epochs(spark):
     shards = network.prepare_shards(rows, "id", "x", "y", 10, 1).collect()
     values = np.concatenate([np.frombuffer(r["x"]).reshape(-1, 2) for r in shards])
     assert len(shards) == 10 and sorted(values[:, 0]) == list(range(100)) and (values[:, 1] == 2).all()
+
+
+def test_shards_fill_idle_cores_before_they_share_a_task(spark):
+    rows = spark.range(100).select("id", F.array(F.col("id") * 1.0).alias("x"), (F.col("id") % 2).alias("y"))
+    cores = spark.sparkContext.defaultParallelism
+    assert network.prepare_shards(rows, "id", "x", "y", 10, 1).rdd.getNumPartitions() == min(10, cores)
