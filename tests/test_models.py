@@ -141,6 +141,21 @@ def test_cells_hold_most_neighbours(spark):
     assert sum(sorted(r["count"] for r in cells)[-16:]) < 0.7 * held.count()
 
 
+def test_queries_are_copied_to_few_blocks_for_all_their_cells(spark, monkeypatch):
+    rng, copies, search = np.random.default_rng(2), [], neighbours._search
+    rows = [(k, *_sparse(v), k % 2) for k, v in enumerate(rng.poisson(0.3, (1500, 40)))]
+    train = spark.createDataFrame(rows[:1200], "train_id long, terms array<int>, tfs array<int>, liked int")
+    queries = spark.createDataFrame([r[:3] for r in rows[1200:]], "query_id long, terms array<int>, tfs array<int>")
+
+    def counted(asked, *others):
+        copies.append(asked.agg(F.max(F.size("blocks"))).first()[0])
+        return search(asked, *others)
+
+    monkeypatch.setattr(neighbours, "_search", counted)
+    assert neighbours.nearest_in_cells(queries, train, 40, probes=16).count() == 300
+    assert sum(copies) <= 8
+
+
 def test_neighbours_without_training_rows(spark):
     train = spark.createDataFrame([], "train_id long, terms array<int>, tfs array<int>, liked int")
     queries = spark.createDataFrame([(1, [0], [1])], "query_id long, terms array<int>, tfs array<int>")
