@@ -119,6 +119,7 @@ def test_blocks_are_as_large_as_a_task_can_hold(spark):
     """Each query is copied to every block that can matter to it, so that many small blocks would fill the disk."""
     held = spark.range(100_000).select((F.col("id") % 5).cast("double").alias("norm"), F.col("id").cast("string").alias("vector"))
     assert neighbours.LengthBands(held).blocks <= 5
+    assert neighbours.LengthBands(held.withColumn("norm", F.col("vector").cast("double"))).blocks <= 8
 
 
 def test_cells_hold_most_neighbours(spark):
