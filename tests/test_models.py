@@ -212,6 +212,17 @@ def test_forest_learns_and_does_not_depend_on_partitions(spark):
     assert np.mean([(found[0][i] > 0.5) == liked[i] for i in range(2000, 3000)]) > 0.95
 
 
+def test_trees_do_not_depend_on_how_many_counts_are_drawn_at_once(monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.poisson(0.4, (300, 50))
+    row, term = (part.astype(np.int32) for part in np.nonzero(x))
+    liked = (x[:, 3] + x[:, 8] > rng.poisson(0.5, 300)).astype(np.int32)
+    whole = forest.grown_tree(row, term, x[row, term], liked, 50, 1, 2)
+    monkeypatch.setattr(forest, "COUNTS_AT_ONCE", 7)
+    parts = forest.grown_tree(row, term, x[row, term], liked, 50, 1, 2)
+    assert len(whole["term"]) > 20 and all(np.array_equal(whole[name], parts[name]) for name in whole)
+
+
 def test_leaves_hold_the_share_of_their_rows():
     """Each leaf's share is that of the bootstrap sample's rows which the splits send there."""
     rng = np.random.default_rng(4)
